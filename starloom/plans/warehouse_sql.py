@@ -3,6 +3,7 @@ over the exported tables wh_date, wh_customer, wh_merchant and wh_transactions.
 Written out rule by rule, independently of the specs it tests."""
 
 from starloom.plans.feed import KEPT_SQL
+from starloom.plans.star import CALENDAR_CTE, CUSTOMER_CTE, FACT_CTE, MERCHANT_CTE
 
 TIME_RE = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -191,3 +192,43 @@ firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cc_num ORDER
     f"""SELECT w.customer_id, w.cc_num, '{a}' AS attribute, CAST(w."{a}" AS VARCHAR) AS stored_value,
         CAST(f."{a}" AS VARCHAR) AS feed_value FROM wh_customer w JOIN firsts f ON w.cc_num = f.cc_num
         WHERE w."{a}" IS DISTINCT FROM f."{a}" """ for a in _ATTRS)
+
+# The same checks over the star tables built from the feed.
+WAREHOUSE_LOAD_SQL = f"WITH {KEPT_SQL}, {MERCHANT_CTE}, {CUSTOMER_CTE}, {CALENDAR_CTE}, {FACT_CTE} " + (
+    STAR_SCHEMA_VALIDATE_SQL.replace("wh_transactions", "ft").replace("wh_customer", "dc")
+    .replace("wh_merchant", "dm").replace("wh_date", "dd"))
+
+_FIRSTS = """firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cc_num ORDER BY src_rank, row_no) AS rc
+                          FROM kept) WHERE rc = 1)"""
+_NEW_CARDS = f"""{_FIRSTS},
+new_cards AS (
+  SELECT (SELECT coalesce(max(customer_id), 0) FROM wh_customer)
+           + row_number() OVER (ORDER BY src_rank, row_no) AS customer_id,
+         cc_num, "first", "last", gender, dob, job, street, city, state, zip
+  FROM firsts WHERE cc_num NOT IN (SELECT cc_num FROM wh_customer))"""
+
+INCREMENTAL_CUSTOMER_UPSERT_SQL = f"""WITH {KEPT_SQL}, {_NEW_CARDS}
+SELECT customer_id, cc_num, "first", "last", gender, dob, job, street, city, state, zip FROM wh_customer
+UNION ALL SELECT * FROM new_cards"""
+
+INCREMENTAL_FACT_APPEND_SQL = f"""WITH {KEPT_SQL}, {_NEW_CARDS},
+dim AS (SELECT customer_id, cc_num FROM wh_customer UNION ALL SELECT customer_id, cc_num FROM new_cards),
+card_ids AS (SELECT cc_num, min(customer_id) AS customer_id FROM dim GROUP BY cc_num),
+fresh AS (SELECT * FROM kept WHERE trans_num IS NOT NULL
+          AND trans_num NOT IN (SELECT trans_num FROM wh_transactions WHERE trans_num IS NOT NULL)),
+pair_first AS (SELECT merchant, category, min(src_rank * 1099511627776 + row_no) AS f FROM kept GROUP BY 1, 2),
+missing AS (SELECT DISTINCT merchant, category FROM fresh r
+            WHERE NOT EXISTS (SELECT 1 FROM wh_merchant m WHERE m.merchant_name IS NOT DISTINCT FROM r.merchant
+                              AND m.category IS NOT DISTINCT FROM r.category)),
+new_pairs AS (SELECT (SELECT coalesce(max(merchant_id), 0) FROM wh_merchant)
+                       + row_number() OVER (ORDER BY p.f) AS merchant_id, m.merchant AS merchant_name, m.category
+              FROM missing m JOIN pair_first p ON m.merchant IS NOT DISTINCT FROM p.merchant
+                                               AND m.category IS NOT DISTINCT FROM p.category),
+pairs AS (SELECT merchant_name, category, min(merchant_id) AS merchant_id
+          FROM (SELECT merchant_id, merchant_name, category FROM wh_merchant UNION ALL SELECT * FROM new_pairs)
+          GROUP BY 1, 2)
+SELECT r.trans_num, c.customer_id, p.merchant_id,
+       CAST(strftime(r.trans_date_trans_time, '%Y%m%d') AS INTEGER) AS date_id,
+       strftime(r.trans_date_trans_time, '%H:%M:%S') AS trans_time, r.amt, r.is_fraud, r.merch_lat, r.merch_long
+FROM fresh r LEFT JOIN card_ids c ON r.cc_num = c.cc_num
+LEFT JOIN pairs p ON r.merchant IS NOT DISTINCT FROM p.merchant_name AND r.category IS NOT DISTINCT FROM p.category"""

@@ -52,14 +52,19 @@ def current_record(spark: SparkSession, root: str, name: str) -> dict[str, str]
     return row.asDict() if row else None
 
 
+def read_version(spark: SparkSession, rec: dict[str, str]) -> DataFrame:
+    """Reads the version a record names, with its recorded schema."""
+    schema = T.StructType.fromJson(json.loads(rec["schema"]))
+    return (spark.read.format(rec["format"]).options(**json.loads(rec["options"]))
+            .schema(schema).load(rec["path"]))
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a published table."""
     rec = current_record(spark, root, name)
     if rec is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
-    schema = T.StructType.fromJson(json.loads(rec["schema"]))
-    return (spark.read.format(rec["format"]).options(**json.loads(rec["options"]))
-            .schema(schema).load(rec["path"]))
+    return read_version(spark, rec)
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], fmt: str = "parquet",
