@@ -10,15 +10,21 @@ over these links; no pair of names is ever enumerated.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import component_sizes, connected_components
 from starloom.plans.feed import kept_rows, load_feed
 
+# The worker-side functions of this module travel with the job, so executors
+# need no installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Words naming a legal form or a family firm, dropped from match keys.
 LEGAL_FORMS = ("inc", "incorporated", "llc", "ltd", "limited", "co", "corp", "corporation", "company",
                "group", "plc", "gmbh", "ag", "sa", "and", "sons", "partners")
