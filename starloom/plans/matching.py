@@ -31,14 +31,21 @@ LEGAL_FORMS = ("inc", "incorporated", "llc", "ltd", "limited", "co", "corp", "co
 TYPO_MIN_LENGTH = 8
 
 
-@F.pandas_udf("string")
-def fold_accents(names: pd.Series) -> pd.Series:
+def fold_text(s: str | None) -> str | None:
     """Text with diacritics removed (NFKD, combining marks dropped)."""
-    def fold(s):
-        if s is None:
-            return None
-        return "".join(ch for ch in unicodedata.normalize("NFKD", s) if not unicodedata.combining(ch))
-    return names.map(fold)
+    if s is None:
+        return None
+    return "".join(ch for ch in unicodedata.normalize("NFKD", s) if not unicodedata.combining(ch))
+
+
+def fold_batch(names: pd.Series) -> pd.Series:
+    """``fold_text`` over an Arrow batch of names."""
+    return names.map(fold_text)
+
+
+def fold_accents(name: Column) -> Column:
+    """Vectorized accent folding of a text column."""
+    return F.pandas_udf(fold_batch, "string")(name)
 
 
 def match_key(name: Column) -> Column:

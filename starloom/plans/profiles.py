@@ -83,8 +83,8 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB).
 def _missing_sql(c: str) -> str:
     if FEED_TYPES[c] == "double":
-        return f'count_if("{c}" IS NULL OR isnan("{c}"))'
-    return f'count_if("{c}" IS NULL)'
+        return f'count(*) FILTER (WHERE "{c}" IS NULL OR isnan("{c}"))'
+    return f'count(*) FILTER (WHERE "{c}" IS NULL)'
 
 
 TABLE_SHAPE_SQL = f"SELECT count(*) AS row_count, CAST({len(PROFILED)} AS INTEGER) AS column_count FROM card_feed"
@@ -113,7 +113,7 @@ _PROFILED_LIST = ", ".join(f'"{c}"' for c in PROFILED)
 
 def _uniqueness_sql(name: str, cols: str) -> str:
     return (f"SELECT '{name}' AS key_name, CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_keys, "
-            f"CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count_if(n > 1) AS repeated_keys, "
+            f"CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count(*) FILTER (WHERE n > 1) AS repeated_keys, "
             f"sum(n) = count(*) AS is_unique FROM (SELECT count(*) AS n FROM card_feed GROUP BY {cols})")
 
 

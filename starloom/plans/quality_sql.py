@@ -44,7 +44,7 @@ FEED_FILE_RECONCILIATION_SQL = """
 SELECT src_file, count(*) AS rows, count(DISTINCT row_no) AS distinct_row_no, min(row_no) AS first_row_no,
        max(row_no) AS last_row_no, count(*) - count(DISTINCT row_no) AS repeated_lines,
        count(DISTINCT trans_num) AS distinct_trans_num, min(trans_date_trans_time) AS min_time,
-       max(trans_date_trans_time) AS max_time, count_if(trans_date_trans_time IS NULL) AS missing_time
+       max(trans_date_trans_time) AS max_time, count(*) FILTER (WHERE trans_date_trans_time IS NULL) AS missing_time
 FROM card_feed GROUP BY src_file"""
 
 _AMT = "CASE WHEN amt IS NOT NULL AND NOT isnan(amt) THEN amt END"
@@ -56,7 +56,7 @@ m AS (
   UNION ALL SELECT 'merchant_pairs', (SELECT count(*) FROM (SELECT DISTINCT merchant, category FROM kept)),
                    (SELECT count(*) FROM dm)
   UNION ALL SELECT 'amount', (SELECT sum({_AMT}) FROM kept), (SELECT sum({_AMT}) FROM ft)
-  UNION ALL SELECT 'fraud', (SELECT count_if(is_fraud = 1) FROM kept), (SELECT count_if(is_fraud = 1) FROM ft)
+  UNION ALL SELECT 'fraud', (SELECT count(*) FILTER (WHERE is_fraud = 1) FROM kept), (SELECT count(*) FILTER (WHERE is_fraud = 1) FROM ft)
   UNION ALL SELECT 'dated_rows', (SELECT count(trans_date_trans_time) FROM kept),
                    (SELECT count(*) FROM ft WHERE date_id IN (SELECT date_id FROM dd))
 )

@@ -5,8 +5,8 @@ from starloom.plans.star import CALENDAR_CTE, CUSTOMER_CTE, FACT_CTE, MERCHANT_C
 
 _STAR = f"WITH {KEPT_SQL}, {MERCHANT_CTE}, {CUSTOMER_CTE}, {CALENDAR_CTE}, {FACT_CTE}"
 _AMT = "CASE WHEN amt IS NOT NULL AND NOT isnan(amt) THEN amt END"
-_MEASURES = f"""count(*) AS txn_count, count_if(is_fraud = 1) AS fraud_count,
-  count_if(is_fraud IN (0, 1)) AS labelled_count, sum({_AMT}) AS amt_sum, count({_AMT}) AS amt_rows"""
+_MEASURES = f"""count(*) AS txn_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+  count(*) FILTER (WHERE is_fraud IN (0, 1)) AS labelled_count, sum({_AMT}) AS amt_sum, count({_AMT}) AS amt_rows"""
 _RATE = "CASE WHEN labelled_count > 0 THEN fraud_count / labelled_count END AS fraud_rate"
 
 FRAUD_RATE_BY_CATEGORY_SQL = f"""WITH {KEPT_SQL}
@@ -36,12 +36,12 @@ FROM months m LEFT JOIN agg a ON a.year = m.year AND a.month = m.month"""
 
 WEEKDAY_SPEND_PROFILE_SQL = f"""{_STAR}
 SELECT CAST(isodow(dd.full_date) AS INTEGER) AS iso_day, dd.day_name, count(*) AS txn_count,
-       avg({_AMT}) AS avg_amt, count_if(is_fraud = 1) AS fraud_count
+       avg({_AMT}) AS avg_amt, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count
 FROM ft JOIN dd ON ft.date_id = dd.date_id GROUP BY 1, 2"""
 
 _PER_MERCHANT = f"""{_STAR},
 pm AS (SELECT dm.merchant_id, dm.merchant_name, dm.category, count(*) AS txn_count,
-              count_if(ft.is_fraud = 1) AS fraud_count, count_if(ft.is_fraud IN (0, 1)) AS labelled_count,
+              count(*) FILTER (WHERE ft.is_fraud = 1) AS fraud_count, count(*) FILTER (WHERE ft.is_fraud IN (0, 1)) AS labelled_count,
               coalesce(sum(CASE WHEN ft.amt IS NOT NULL AND NOT isnan(ft.amt) THEN ft.amt END), 0.0) AS total_amt
        FROM ft JOIN dm ON ft.merchant_id = dm.merchant_id GROUP BY 1, 2, 3)"""
 
@@ -60,13 +60,13 @@ CUSTOMER_SPEND_SUMMARY_SQL = f"""{_STAR}
 SELECT dc.customer_id, dc.cc_num, count(*) AS txn_count,
        coalesce(sum(CASE WHEN ft.amt IS NOT NULL AND NOT isnan(ft.amt) THEN ft.amt END), 0.0) AS total_amt,
        avg(CASE WHEN ft.amt IS NOT NULL AND NOT isnan(ft.amt) THEN ft.amt END) AS avg_amt,
-       count_if(ft.is_fraud = 1) AS fraud_count, min(ft.trans_date_trans_time) AS first_time,
+       count(*) FILTER (WHERE ft.is_fraud = 1) AS fraud_count, min(ft.trans_date_trans_time) AS first_time,
        max(ft.trans_date_trans_time) AS last_time
 FROM ft JOIN dc ON ft.customer_id = dc.customer_id GROUP BY 1, 2"""
 
 FRAUD_RATE_BY_STATE_SQL = f"""{_STAR}
 SELECT dc.state, count(DISTINCT dc.customer_id) AS customers, count(*) AS txn_count,
-       count_if(ft.is_fraud = 1) AS fraud_count, count_if(ft.is_fraud IN (0, 1)) AS labelled_count,
-       CASE WHEN count_if(ft.is_fraud IN (0, 1)) > 0
-            THEN count_if(ft.is_fraud = 1) / count_if(ft.is_fraud IN (0, 1)) END AS fraud_rate
+       count(*) FILTER (WHERE ft.is_fraud = 1) AS fraud_count, count(*) FILTER (WHERE ft.is_fraud IN (0, 1)) AS labelled_count,
+       CASE WHEN count(*) FILTER (WHERE ft.is_fraud IN (0, 1)) > 0
+            THEN count(*) FILTER (WHERE ft.is_fraud = 1) / count(*) FILTER (WHERE ft.is_fraud IN (0, 1)) END AS fraud_rate
 FROM ft JOIN dc ON ft.customer_id = dc.customer_id GROUP BY 1"""

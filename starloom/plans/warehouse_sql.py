@@ -43,7 +43,7 @@ _NOT_NULL = [
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
-    f"count_if({s} IS NULL{f' OR isnan({s})' if dbl else ''}) AS violations FROM {w}"
+    f"count(*) FILTER (WHERE {s} IS NULL{f' OR isnan({s})' if dbl else ''}) AS violations FROM {w}"
     for t, c, s, w, dbl in _NOT_NULL)
 
 
@@ -97,7 +97,7 @@ _DOMAIN = [
 ]
 
 CHECK_TYPE_DOMAIN_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count_if({e}) AS violations FROM {w}"
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {e}) AS violations FROM {w}"
     for t, c, w, e in _DOMAIN)
 
 STAR_SCHEMA_VALIDATE_SQL = " UNION ALL ".join([
