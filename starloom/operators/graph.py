@@ -4,8 +4,8 @@ Nodes that share a key are linked. Instead of emitting node pairs (which for a
 key shared by many nodes grows with the square of the group), every round
 passes labels node -> key -> node with two grouped minimums, each combined
 map-side. Labels only shrink, so the loop stops once no label changes. The
-label table is checkpointed every round (into spark.checkpoint.dir) so the
-lineage stays short and a lost executor recomputes one round, not all.
+label table is written every round (under spark.checkpoint.dir) so the lineage
+stays one round long and a lost executor recomputes one round, not all.
 """
 
 from __future__ import annotations
@@ -13,24 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import shared_root
+from starloom.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str,
                          component: str = "component", max_rounds: int = 100) -> DataFrame:
     """One row per node of ``nodes`` with ``component`` = the smallest node of its
     component. ``edges`` holds (node, key) pairs; nodes without edges are alone."""
-    spark = nodes.sparkSession
-    shared_root(spark)
-    links = edges.select(node, key).where(F.col(key).isNotNull()).distinct().checkpoint()
-    labels = nodes.select(node).distinct().withColumn("_label", F.col(node)).checkpoint()
+    links = materialize(edges.select(node, key).where(F.col(key).isNotNull()).distinct(), "graph_links")
+    labels = materialize(nodes.select(node).distinct().withColumn("_label", F.col(node)), "graph_labels")
     for i in range(max_rounds):
         by_key = links.join(labels, node).groupBy(key).agg(F.min("_label").alias("_kl"))
         offered = links.join(by_key, key).groupBy(node).agg(F.min("_kl").alias("_offer"))
         nxt = (labels.join(offered, node, "left")
                .select(node, F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
                        (F.col("_offer") < F.col("_label")).alias("_moved")))
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt, "graph_labels")
         changed = nxt.where(F.col("_moved")).limit(1).count()
         labels = nxt.drop("_moved")
         if changed == 0:

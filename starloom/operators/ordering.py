@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import materialize
+
 # Bits reserved for the row number inside one source in a packed order key.
 ROW_BITS = 40
 
@@ -50,9 +52,10 @@ def dense_rank_by(df: DataFrame, order: str, out: str, width: int = BUCKET_ROWS)
     Rows are grouped into buckets of ``width`` consecutive order values, so a
     bucket never holds more than ``width`` rows. Each bucket is ranked on its
     own; the running count of all earlier buckets (one row per bucket) is added.
-    The result does not depend on how ``df`` is partitioned.
+    The result does not depend on how ``df`` is partitioned. The input is read
+    twice (ranks and bucket counts), so it is written once and read back.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / width))
+    bucketed = materialize(df, "ranked_input").withColumn("_bucket", F.floor(F.col(order) / width))
     offsets = (
         bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_offset", F.coalesce(

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import usable_amount
-from starloom.plans.feed import EVENT_TIME, kept_rows, load_feed
+from starloom.plans.feed import EVENT_TIME, stored_kept_rows
 from starloom.session import new_folder
-from starloom.sources.publish import publish, read_current
+from starloom.sources.publish import publish, read_version
 
 TRAIN_FILE = "feed_train.csv"
 SCORE_FILE = "feed_test.csv"
@@ -79,8 +79,8 @@ def score(model: PipelineModel, kept: DataFrame) -> DataFrame:
 def fraud_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains on the train file, saves the model, publishes and returns the scores."""
     root = out_dir or new_folder(spark, "fraud_classifier")
-    kept = kept_rows(load_feed(spark, tables_dir)).checkpoint()
+    kept = stored_kept_rows(spark, tables_dir)
     model = train(kept)
     model.write().save(f"{root}/model")
-    publish(spark, root, {"scores": score(PipelineModel.load(f"{root}/model"), kept)})
-    return read_current(spark, root, "scores")
+    written = publish(spark, root, {"scores": score(PipelineModel.load(f"{root}/model"), kept)})
+    return read_version(spark, written["scores"])

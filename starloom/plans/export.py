@@ -32,7 +32,7 @@ def export_star(clean_df: DataFrame, root: str) -> dict[str, DataFrame]:
     facts = fact_table(clean_df, stored["customer"], stored["merchant"])
     records["transactions"] = write_csv_version(facts, root, "transactions")
     publish.commit(spark, root, [records[n] for n in STAR_TABLES])
-    return {n: publish.read_current(spark, root, n) for n in STAR_TABLES}
+    return {n: publish.read_version(spark, records[n]) for n in STAR_TABLES}
 
 
 def read_record(spark: SparkSession, record: dict[str, str]) -> DataFrame:

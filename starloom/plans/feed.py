@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import dense_rank_by, keep_first, packed_order, source_rank
-from starloom.sources.publish import publish, read_current
+from starloom.sources.csv import read_csv
+from starloom.sources.publish import publish, read_version
 from starloom.sources.tables import read_table
-from starloom.session import new_folder
+from starloom.session import materialize, new_folder
 
 # The feed files in the order they are read.
 FEED_FILES = ("feed_test.csv", "feed_train.csv")
@@ -50,6 +51,12 @@ def kept_rows(feed: DataFrame) -> DataFrame:
     return keep_first(with_source_order(feed), ["trans_num"], [ORD])
 
 
+def stored_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows computed once and stored, for jobs that read them more than
+    once (dimensions and facts of the same run)."""
+    return materialize(kept_rows(load_feed(spark, tables_dir)), "kept_rows")
+
+
 def number_kept(kept: DataFrame) -> DataFrame:
     """Cleaned layout: ``source_seq`` (1-based rank in source order) and every
     feed column but the row number."""
@@ -66,8 +73,24 @@ def clean(feed: DataFrame) -> DataFrame:
 def write_clean(clean_df: DataFrame, root: str) -> DataFrame:
     """Writes the cleaned feed as Parquet in source order and reads it back."""
     spark = clean_df.sparkSession
-    publish(spark, root, {"clean_feed": clean_df.sortWithinPartitions("source_seq")})
-    return read_current(spark, root, "clean_feed")
+    written = publish(spark, root, {"clean_feed": clean_df.sortWithinPartitions("source_seq")})
+    return read_version(spark, written["clean_feed"])
+
+
+def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
+    """The feed from headed CSV files, read in list order and bound by header name.
+
+    ``src_file`` is each file's base name; columns a file lacks are null.
+    Text is cast by name to the feed types, so event times keep their wall
+    clock whatever the session time zone.
+    """
+    raw = read_csv(spark, paths, multi_line)
+    cols = [F.element_at(F.split(F.col("source_file"), "/"), -1).alias("src_file")]
+    for c, t in FEED_TYPES.items():
+        if c != "src_file":
+            src = F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string")
+            cols.append(src.try_cast(t).alias(c))
+    return raw.select(*cols)
 
 
 def load_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import component_sizes, connected_components
-from starloom.plans.feed import KEPT_SQL, kept_rows, load_feed
+from starloom.plans.feed import KEPT_SQL, stored_kept_rows
 from starloom.plans.quality import normal_form
 
 
@@ -31,7 +31,7 @@ def identity_groups(kept: DataFrame) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of cards of the cleaned feed that likely belong to one person."""
-    return identity_groups(kept_rows(load_feed(spark, tables_dir)))
+    return identity_groups(stored_kept_rows(spark, tables_dir))
 
 
 _NORM = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"

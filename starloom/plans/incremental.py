@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions import dates as D
 from starloom.operators.ordering import dense_rank_by, keep_first, lookup
-from starloom.plans.feed import EVENT_TIME, HOLDER_ATTRIBUTES, ORD, kept_rows, load_feed
+from starloom.plans.feed import EVENT_TIME, HOLDER_ATTRIBUTES, ORD, kept_rows, load_feed, stored_kept_rows
 from starloom.plans.star import calendar, calendar_attributes
 from starloom.session import new_folder
-from starloom.sources.publish import publish, read_current
+from starloom.sources.publish import publish, read_version
 from starloom.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ("customer_id", "cc_num", *HOLDER_ATTRIBUTES)
@@ -49,8 +49,8 @@ def incremental_customer_upsert(spark: SparkSession, tables_dir: str, out_dir: s
     kept = kept_rows(load_feed(spark, tables_dir))
     merged = upsert_customers(kept, read_table(spark, tables_dir, "wh_customer"))
     root = out_dir or new_folder(spark, "incremental_customer_upsert")
-    publish(spark, root, {"customer": merged})
-    return read_current(spark, root, "customer")
+    written = publish(spark, root, {"customer": merged})
+    return read_version(spark, written["customer"])
 
 
 def new_merchants(kept: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -104,9 +104,9 @@ def append_plan(kept: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Data
 def incremental_fact_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Appends the feed's not-yet-loaded transactions to the stored star and
     returns the appended fact rows."""
-    kept = kept_rows(load_feed(spark, tables_dir))
+    kept = stored_kept_rows(spark, tables_dir)
     tables = {n: read_table(spark, tables_dir, f"wh_{n}") for n in ("transactions", "customer", "merchant", "date")}
     plan = append_plan(kept, tables)
     root = out_dir or new_folder(spark, "incremental_fact_append")
-    publish(spark, root, plan)
-    return read_current(spark, root, "new_facts")
+    written = publish(spark, root, plan)
+    return read_version(spark, written["new_facts"])

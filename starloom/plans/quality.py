@@ -15,8 +15,9 @@ from starloom.operators.ordering import ROW_BITS, dense_rank_by, lookup
 from starloom.operators.profile import as_text_pairs
 from starloom.operators.running import running_total
 from starloom.plans.feed import (EVENT_TIME, FEED_COLUMNS, FEED_FILES, HOLDER_ATTRIBUTES, ORD, kept_rows,
-                                 load_feed, with_source_order)
+                                 load_feed, stored_kept_rows, with_source_order)
 from starloom.plans.star import build_star
+from starloom.session import materialize
 
 CONTENT = tuple(c for c in FEED_COLUMNS if c not in ("src_file", "row_no"))
 TYPO_COLUMNS = ("merchant", "category", "gender", "city", "state")
@@ -127,7 +128,7 @@ def star_reconciliation(kept: DataFrame, star: dict[str, DataFrame]) -> DataFram
 
 def star_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts, members and totals of the built star against its feed."""
-    kept = kept_rows(load_feed(spark, tables_dir))
+    kept = stored_kept_rows(spark, tables_dir)
     return star_reconciliation(kept, build_star(kept))
 
 
@@ -143,7 +144,7 @@ def merchant_multi_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions more than three standard deviations above their card's mean."""
-    kept = kept_rows(load_feed(spark, tables_dir)).withColumn("_amt", usable_amount(F.col("amt")))
+    kept = stored_kept_rows(spark, tables_dir).withColumn("_amt", usable_amount(F.col("amt")))
     valid = kept.where(F.col("_amt").isNotNull())
     stats = valid.groupBy("cc_num").agg(F.avg("_amt").alias("card_mean"), F.stddev_pop("_amt").alias("card_stddev"))
     j = lookup(valid, stats.where(F.col("card_stddev") > 0), {"cc_num": "cc_num"}, ["card_mean", "card_stddev"])
@@ -154,7 +155,7 @@ def card_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Kept rows more than an hour earlier than the latest time seen before them in their file."""
-    kept = number_kept_with_row(kept_rows(load_feed(spark, tables_dir)))
+    kept = materialize(number_kept_with_row(kept_rows(load_feed(spark, tables_dir))), "numbered_rows")
     prior = running_total(kept, ["src_file"], "row_no", EVENT_TIME, "prior_max", how="max", include_current=False)
     late = prior.where(F.col(EVENT_TIME).isNotNull()).withColumn(
         "lateness_seconds", F.timestamp_diff("SECOND", F.col(EVENT_TIME), F.col("prior_max")).cast("long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions import dates as D
 from starloom.functions.nulls import usable_amount
 from starloom.operators.ordering import lookup
-from starloom.plans.feed import EVENT_TIME, kept_rows, load_feed
+from starloom.plans.feed import EVENT_TIME, kept_rows, load_feed, stored_kept_rows
 from starloom.plans.star import customer_dimension, date_dimension, merchant_dimension
 
 
@@ -46,8 +46,8 @@ def total_amt() -> Column:
     return F.coalesce(F.col("amt_sum"), F.lit(0.0)).alias("total_amt")
 
 
-def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kept_rows(load_feed(spark, tables_dir))
+def _kept(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    return stored_kept_rows(spark, tables_dir) if reused else kept_rows(load_feed(spark, tables_dir))
 
 
 def fraud_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def per_day(kept: DataFrame) -> DataFrame:
 
 def daily_transaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day: transactions, amount and fraud cases, empty days included."""
-    kept = _kept(spark, tables_dir)
+    kept = _kept(spark, tables_dir, reused=True)
     days = date_dimension(kept)
     j = days.join(per_day(kept), "date_id", "left")
     return j.select("date_id", "full_date", "day_name",
@@ -82,7 +82,7 @@ def daily_transaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar month: transactions, fraud cases and fraud rate."""
-    kept = _kept(spark, tables_dir)
+    kept = _kept(spark, tables_dir, reused=True)
     months = date_dimension(kept).select("year", "month", "quarter", "month_name").distinct()
     m = rollup(per_day(kept).withColumn("year", F.floor(F.col("date_id") / 10000).cast("int"))
                .withColumn("month", (F.floor(F.col("date_id") / 100) % 100).cast("int")), ["year", "month"])
@@ -96,7 +96,7 @@ def monthly_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekday_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, mean amount and fraud cases per weekday with facts."""
-    kept = _kept(spark, tables_dir)
+    kept = _kept(spark, tables_dir, reused=True)
     days = date_dimension(kept).select("date_id", "full_date", "day_name")
     j = per_day(kept).join(days, "date_id").withColumn("iso_day", D.iso_day(F.col("full_date")))
     g = rollup(j, ["iso_day", "day_name"])
@@ -122,14 +122,14 @@ def top_ranked(df: DataFrame, n: int, *order: Column) -> DataFrame:
 
 def top_merchants_by_amount(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The merchants with the largest total amount."""
-    m = per_merchant(_kept(spark, tables_dir)).withColumn("total_amt", total_amt())
+    m = per_merchant(_kept(spark, tables_dir, reused=True)).withColumn("total_amt", total_amt())
     t = top_ranked(m, n, F.desc("total_amt"), F.asc("merchant_id"))
     return t.select("rank", "merchant_id", "merchant_name", "category", "total_amt", "txn_count")
 
 
 def top_fraud_merchants(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The merchants with the most fraud cases, with their fraud rate."""
-    m = per_merchant(_kept(spark, tables_dir)).withColumn("fraud_rate", fraud_rate())
+    m = per_merchant(_kept(spark, tables_dir, reused=True)).withColumn("fraud_rate", fraud_rate())
     t = top_ranked(m, n, F.desc("fraud_count"), F.asc("merchant_id"))
     return t.select("rank", "merchant_id", "merchant_name", "category", "fraud_count", "labelled_count",
                     "fraud_rate")
@@ -143,7 +143,7 @@ def per_card(kept: DataFrame) -> DataFrame:
 
 def customer_spend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: transactions, spend, fraud cases, first and last time."""
-    kept = _kept(spark, tables_dir)
+    kept = _kept(spark, tables_dir, reused=True)
     j = lookup(per_card(kept), customer_dimension(kept), {"cc_num": "cc_num"}, ["customer_id"])
     return j.select("customer_id", "cc_num", "txn_count", total_amt(),
                     F.when(F.col("amt_rows") > 0, F.col("amt_sum") / F.col("amt_rows")).alias("avg_amt"),
@@ -152,7 +152,7 @@ def customer_spend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, transactions and fraud rate per holder state of the customer dimension."""
-    kept = _kept(spark, tables_dir)
+    kept = _kept(spark, tables_dir, reused=True)
     j = lookup(per_card(kept), customer_dimension(kept), {"cc_num": "cc_num"}, ["state"])
     g = j.groupBy("state").agg(F.count(F.lit(1)).alias("customers"), F.sum("txn_count").alias("txn_count"),
                                F.sum("fraud_count").alias("fraud_count"),

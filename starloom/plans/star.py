@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import dates as D
 from starloom.operators.ordering import dense_rank_by, first_seen_ids, keep_first, lookup
-from starloom.plans.feed import EVENT_TIME, HOLDER_ATTRIBUTES, KEPT_SQL, ORD, kept_rows, load_feed
+from starloom.plans.feed import EVENT_TIME, HOLDER_ATTRIBUTES, KEPT_SQL, ORD, kept_rows, load_feed, stored_kept_rows
 
 CALENDAR_COLUMNS = ("full_date", "date_id", "year", "quarter", "month", "month_name", "week", "day", "day_name")
 MERCHANT_COLUMNS = ("merchant_id", "merchant_name", "category")
@@ -108,7 +108,7 @@ def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions fact table of the cleaned feed."""
-    kept = kept_rows(load_feed(spark, tables_dir))
+    kept = stored_kept_rows(spark, tables_dir)
     return fact_table(kept, customer_dimension(kept), merchant_dimension(kept))
 
 

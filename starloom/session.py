@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,16 @@ def run_id() -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/starloom/{name}/{run_id()}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared root and reads it back.
+
+    Used where a result is read more than once: it is computed a single time,
+    the lineage is cut (a lost executor re-reads files instead of recomputing
+    the whole plan), and later joins see its real size.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, f"work/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

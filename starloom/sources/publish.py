@@ -32,10 +32,10 @@ def write_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
 def commit(spark: SparkSession, root: str, records: list[dict[str, str]]) -> str:
     """Makes the written versions current, all at once."""
     cid = run_id()
-    rows = [dict(r, commit_id=cid) for r in records]
-    schema = "commit_id string, table string, path string, format string, options string, schema string"
-    (spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists")
-     .json(f"{root.rstrip('/')}/{COMMITS}/{cid}"))
+    fields = ("table", "path", "format", "options", "schema")
+    rows = [F.struct(F.lit(cid).alias("commit_id"), *[F.lit(r[f]).alias(f) for f in fields]) for r in records]
+    (spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+     .write.mode("errorifexists").json(f"{root.rstrip('/')}/{COMMITS}/{cid}"))
     return cid
 
 
@@ -68,7 +68,9 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], fmt: str = "parquet",
-            options: dict[str, str] | None = None) -> str:
-    """Writes every table as a new version, then commits them together."""
-    records = [write_version(df, root, name, fmt, options) for name, df in tables.items()]
-    return commit(spark, root, records)
+            options: dict[str, str] | None = None) -> dict[str, dict[str, str]]:
+    """Writes every table as a new version, then commits them together; returns
+    the records, which read the committed versions without resolving the log."""
+    records = {name: write_version(df, root, name, fmt, options) for name, df in tables.items()}
+    commit(spark, root, list(records.values()))
+    return records
