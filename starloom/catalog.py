@@ -53,6 +53,7 @@ JOBS = {
     "late_rows_report": quality.late_rows_report,
     "ingest_csv_feed": csv_feed.ingest_csv_feed,
     "csv_feed_fact_build": csv_feed.csv_feed_fact_build,
+    "csv_schema_inference": csv_feed.csv_schema_inference,
     "star_schema_export": export.star_schema_export,
     "warehouse_load": export.warehouse_load,
     "incremental_customer_upsert": incremental.incremental_customer_upsert,
