@@ -68,10 +68,18 @@ def new_merchants(kept: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFr
 
 
 def append_plan(kept: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New facts, the grown dimensions and calendar, and quarantined rows."""
+    """What an incremental load adds to a stored star: new facts, new customers,
+    new merchant pairs, the days the new facts need, and quarantined rows.
+
+    Only these additions are written; the stored tables stay as they are and
+    grow by the committed parts, so an append never rewrites the stored facts.
+    """
     loaded = tables["transactions"].select(F.col("trans_num").alias("_t")).where("_t IS NOT NULL").distinct()
     fresh = kept.where(F.col("trans_num").isNotNull()).join(loaded, F.col("trans_num") == F.col("_t"), "left_anti")
-    customers = upsert_customers(kept, tables["customer"])
+    stored_c = tables["customer"]
+    added_customers = new_customers(kept, stored_c).select(
+        *[F.col(c).cast(stored_c.schema[c].dataType) for c in CUSTOMER_COLUMNS])
+    customers = stored_c.select(*CUSTOMER_COLUMNS).unionByName(added_customers)
     card_ids = customers.groupBy("cc_num").agg(F.min("customer_id").alias("customer_id"))
     added_merchants = new_merchants(kept, fresh, tables["merchant"])
     merchants = tables["merchant"].unionByName(added_merchants)
@@ -91,22 +99,19 @@ def append_plan(kept: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Data
     new_days = calendar_attributes(new_days).select(*[F.col(c).cast(stored_date.schema[c].dataType)
                                                       for c in stored_date.columns])
     return {
-        "new_facts": facts,
-        "transactions": tables["transactions"].unionByName(facts.select(
-            *[F.col(c).cast(tables["transactions"].schema[c].dataType) for c in tables["transactions"].columns])),
-        "customer": customers,
-        "merchant": merchants,
-        "date": stored_date.unionByName(new_days),
+        "transactions": facts,
+        "customer": added_customers,
+        "merchant": added_merchants,
+        "date": new_days,
         "quarantine": kept.where(F.col("trans_num").isNull()).drop(ORD),
     }
 
 
 def incremental_fact_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Appends the feed's not-yet-loaded transactions to the stored star and
-    returns the appended fact rows."""
+    """Appends the feed's not-yet-loaded transactions (and the members and days
+    they need) to the stored star; returns the appended fact rows."""
     kept = stored_kept_rows(spark, tables_dir)
     tables = {n: read_table(spark, tables_dir, f"wh_{n}") for n in ("transactions", "customer", "merchant", "date")}
-    plan = append_plan(kept, tables)
     root = out_dir or new_folder(spark, "incremental_fact_append")
-    written = publish(spark, root, plan)
-    return read_version(spark, written["new_facts"])
+    written = publish(spark, root, append_plan(kept, tables))
+    return read_version(spark, written["transactions"])
