@@ -77,15 +77,21 @@ def write_clean(clean_df: DataFrame, root: str) -> DataFrame:
     return read_version(spark, written["clean_feed"])
 
 
-def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
-    """The feed from headed CSV files, read in list order and bound by header name.
-
-    ``src_file`` is each file's base name; columns a file lacks are null.
-    Text is cast by name to the feed types, so event times keep their wall
-    clock whatever the session time zone.
+def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = False,
+                  names: list[str] | None = None) -> DataFrame:
+    """The feed from headed CSV files (or folders of parts), read in list order
+    and bound by header name.
+
+    ``src_file`` is ``names[i]`` for the i-th path, or the file's base name;
+    columns a file lacks are null. Text is cast by name to the feed types, so
+    event times keep their wall clock whatever the session time zone.
     """
     raw = read_csv(spark, paths, multi_line)
-    cols = [F.element_at(F.split(F.col("source_file"), "/"), -1).alias("src_file")]
+    if names:
+        src = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("source_rank").cast("int"))
+    else:
+        src = F.element_at(F.split(F.col("source_file"), "/"), -1)
+    cols = [src.alias("src_file")]
     for c, t in FEED_TYPES.items():
         if c != "src_file":
             src = F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string")
