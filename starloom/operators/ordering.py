@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.session import materialize, new_folder
 
 # Bits reserved for the row number inside one source in a packed order key.
 ROW_BITS = 40
@@ -116,3 +116,28 @@ def lookup(fact: DataFrame, dim: DataFrame, on: dict[str, str], take: Sequence[s
     d = dim.select(*[F.col(c).alias(k) for k, c in zip(keys, on.values())], *take)
     cond = reduce(lambda a, b: a & b, [F.col(f).eqNullSafe(F.col(k)) for f, k in zip(on.keys(), keys)])
     return fact.join(d, cond, "left").drop(*keys)
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Adds ``out`` = 1-based rank of each row within its ``group`` by ``order``
+    (unique within a group), for groups of any size.
+
+    The rows are sorted globally (range-partitioned, so balanced) and written
+    once; a row's global position is the row count of the files before its own
+    plus its index in the file. Only one row per file and one per group are
+    ever gathered, so no task holds a whole group.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "work/sorted")
+    df.orderBy(*[F.col(g) for g in group], *order).write.mode("errorifexists").parquet(path)
+    back = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = (back.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                 Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .select("_file", "_offset"))
+    # One row per written file: bounded by the number of sort partitions.
+    pos = back.join(F.broadcast(files), "_file").withColumn("_pos", F.col("_offset") + F.col("_row"))
+    starts = pos.groupBy(*group).agg(F.min("_pos").alias("_start"))
+    return (pos.join(starts, list(group)).withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int"))
+            .drop("_file", "_row", "_offset", "_pos", "_start"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import is_missing
+from starloom.operators.ordering import rank_within
 
 
 def type_name(dtype) -> str:
@@ -90,11 +91,12 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column and non-null value: its row count and its rank by count.
 
     Counts are combined map-side before the shuffle. Ranks order by count
-    descending, ties by value in code-point order.
+    descending, ties by value in code-point order; a column with millions of
+    distinct values is ranked by a distributed sort, not in one task.
     """
     counts = as_text_pairs(df, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.col("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_within(counts, ["column_name"], [F.desc("count"), F.col("value")], "rank").select(
+        "column_name", "value", "count", "rank")
 
 
 def key_uniqueness(df: DataFrame, keys: dict[str, Sequence[str]]) -> DataFrame:

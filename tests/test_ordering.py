@@ -67,3 +67,14 @@ def test_head_keeps_order_and_positions(spark):
     got = head(df, 3, ["o"]).orderBy("position").collect()
     assert [(r["position"], r["o"]) for r in got] == [(1, 1), (2, 2), (3, 3)]
     assert head(df.where(F.col("o") > 8), 5, ["o"]).count() == 1
+
+
+def test_rank_within_groups_by_a_global_sort(spark):
+    from starloom.operators.ordering import rank_within
+    rng = random.Random(11)
+    rows = [(g, f"v{i:04d}", rng.randint(1, 5)) for g in ("a", "b", "c") for i in range(rng.randint(1, 400))]
+    df = spark.createDataFrame(rows, "g string, v string, n long").repartition(5)
+    got = {(r["g"], r["v"]): r["r"] for r in rank_within(df, ["g"], [F.desc("n"), F.col("v")], "r").collect()}
+    for g in ("a", "b", "c"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        assert [got[(g, r[1])] for r in mine] == list(range(1, len(mine) + 1))
