@@ -15,7 +15,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import component_sizes, connected_components
@@ -71,9 +71,9 @@ def cluster_names(names: DataFrame, name_col: str = "merchant", rows_col: str =
     comp = connected_components(keyed.select(name_col), links, name_col, "_link", "cluster_id")
     sized = component_sizes(comp, "cluster_id", "cluster_size")
     j = keyed.join(sized, name_col)
-    best = Window.partitionBy("cluster_id").orderBy(F.desc(rows_col), F.col(name_col))
-    canon = j.withColumn("_r", F.row_number().over(best)).where("_r = 1").select(
-        "cluster_id", F.col(name_col).alias("canonical_name"))
+    # The most frequent name of a cluster (ties: smallest), as a combinable aggregate.
+    canon = j.groupBy("cluster_id").agg(
+        F.min_by(name_col, F.struct(-F.col(rows_col), F.col(name_col))).alias("canonical_name"))
     return j.join(canon, "cluster_id").select(name_col, "match_key", "cluster_id", "cluster_size",
                                               "canonical_name", rows_col)
 
