@@ -24,10 +24,9 @@ CUSTOMER_COLUMNS = ("customer_id", "cc_num", *HOLDER_ATTRIBUTES)
 
 def after_largest(new: DataFrame, stored: DataFrame, id_col: str, order: str) -> DataFrame:
     """Numbers new members largest-stored-id + 1, 2, ... in ``order``."""
-    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top"))
+    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top")).first()["_top"]
     ranked = dense_rank_by(new, order, "_rank")
-    # ``top`` is a single row: the join attaches one value to every new member.
-    return ranked.join(top, how="inner").withColumn(id_col, F.col("_top") + F.col("_rank")).drop("_top", "_rank")
+    return ranked.withColumn(id_col, F.lit(top) + F.col("_rank")).drop("_rank")
 
 
 def new_customers(kept: DataFrame, stored: DataFrame) -> DataFrame:

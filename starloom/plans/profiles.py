@@ -48,25 +48,25 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row summary: rows, columns, missing cells, duplicate ids and rows."""
+    """One-row summary: rows, columns, missing cells, duplicate ids and rows,
+    all from one aggregate pass over the feed."""
     feed = load_feed(spark, tables_dir)
     types = {f.name: f.dataType for f in feed.schema.fields}
-    missing = P.missing_counts(feed, NOT_PROFILED).agg(
-        F.sum("missing").cast("long").alias("missing_values"),
-        F.count_if(F.col("missing") > 0).cast("int").alias("null_columns"))
-    keys = P.key_uniqueness(feed, {"trans_num": ["trans_num"], "row": list(PROFILED)})
-    dup = keys.agg(
-        F.max(F.when(F.col("key_name") == "trans_num", F.col("total_rows"))).alias("total_rows"),
-        F.max(F.when(F.col("key_name") == "trans_num", F.col("surplus_rows"))).alias("duplicate_keys"),
-        F.max(F.when(F.col("key_name") == "row", F.col("surplus_rows"))).alias("duplicate_rows"))
+    missing = [F.count_if(is_missing(F.col(c), types[c])) for c in PROFILED]
+    one = feed.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[m.alias(f"_m{i}") for i, m in enumerate(missing)],
+        (F.count_distinct("trans_num") + F.max(F.col("trans_num").isNull().cast("int"))).alias("_ids"),
+        F.count_distinct(F.struct(*PROFILED)).alias("_rows"))
+    cells = [F.col(f"_m{i}") for i in range(len(PROFILED))]
     dt = sum(1 for c in PROFILED if types[c].simpleString() in ("timestamp", "timestamp_ntz", "date"))
-    # Both sides are single-row aggregates; the join pairs one row with one row.
-    return dup.join(missing, how="inner").select(
-        F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
-        F.lit(len(PROFILED)).cast("int").alias("total_columns"),
-        "missing_values", "null_columns",
-        F.coalesce("duplicate_keys", F.lit(0)).cast("long").alias("duplicate_keys"),
-        F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
+    return one.select(
+        "total_rows", F.lit(len(PROFILED)).cast("int").alias("total_columns"),
+        sum(cells[1:], cells[0]).cast("long").alias("missing_values"),
+        sum([F.when(c > 0, 1).otherwise(0) for c in cells[1:]], F.when(cells[0] > 0, 1).otherwise(0))
+        .cast("int").alias("null_columns"),
+        (F.col("total_rows") - F.coalesce(F.col("_ids"), F.lit(0))).cast("long").alias("duplicate_keys"),
+        (F.col("total_rows") - F.col("_rows")).cast("long").alias("duplicate_rows"),
         F.lit(dt).cast("int").alias("datetime_columns"))
 
 

@@ -7,6 +7,8 @@ before the shuffle) or chunked running totals, never a whole group in a task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,34 +98,34 @@ def exact_amount_sum(c):
 
 
 def star_reconciliation(kept: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
-    """Measures that must agree between the kept feed rows and the star tables."""
-    feed = kept.agg(
-        F.count(F.lit(1)).cast("double").alias("rows"),
-        F.count_distinct("cc_num").cast("double").alias("cards"),
-        exact_amount_sum(F.col("amt")).alias("amount"),
-        F.count_if(F.col("is_fraud") == 1).cast("double").alias("fraud"),
-        F.count_if(F.col(EVENT_TIME).isNotNull()).cast("double").alias("dated_rows"))
-    pairs = kept.select("merchant", "category").distinct().agg(F.count(F.lit(1)).cast("double").alias("merchant_pairs"))
+    """Measures that must agree between the kept feed rows and the star tables.
+
+    Each side yields one-row aggregates unpivoted to (measure, side, value);
+    the union is regrouped by measure, so no two tables are joined.
+    """
+    def side(name: str, df: DataFrame, **measures) -> DataFrame:
+        one = df.agg(*[expr.cast("double").alias(m) for m, expr in measures.items()])
+        arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(name).alias("side"), F.col(m).alias("value"))
+                        for m in measures])
+        return one.select(F.explode(arr).alias("r")).select("r.*")
+
+    one = F.count(F.lit(1))
     fact = star["transactions"]
     days = star["date"].select(F.col("date_id").alias("_d"))
-    dated = fact.join(days, fact["date_id"] == days["_d"], "left_semi").agg(
-        F.count(F.lit(1)).cast("double").alias("dated_rows"))
-    star_facts = fact.agg(F.count(F.lit(1)).cast("double").alias("rows"),
-                          exact_amount_sum(F.col("amt")).alias("amount"),
-                          F.count_if(F.col("is_fraud") == 1).cast("double").alias("fraud"))
-    cards = star["customer"].agg(F.count(F.lit(1)).cast("double").alias("cards"))
-    merch = star["merchant"].agg(F.count(F.lit(1)).cast("double").alias("merchant_pairs"))
-    measures = ("rows", "cards", "merchant_pairs", "amount", "fraud", "dated_rows")
-    # Each side is a set of one-row aggregates: the joins pair single rows.
-    f_row = feed.join(pairs, how="inner")
-    s_row = star_facts.join(cards, how="inner").join(merch, how="inner").join(dated, how="inner")
-    both = f_row.select(*[F.col(m).alias(f"f_{m}") for m in measures]).join(
-        s_row.select(*[F.col(m).alias(f"s_{m}") for m in measures]), how="inner")
-    arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"f_{m}").alias("feed_value"),
-                             F.col(f"s_{m}").alias("star_value")) for m in measures])
-    out = both.select(F.explode(arr).alias("r")).select("r.*")
-    return out.withColumn("matches", F.coalesce(F.col("feed_value") == F.col("star_value"),
-                                                F.col("feed_value").isNull() & F.col("star_value").isNull()))
+    parts = [
+        side("feed", kept, rows=one, cards=F.count_distinct("cc_num"), amount=exact_amount_sum(F.col("amt")),
+             fraud=F.count_if(F.col("is_fraud") == 1), dated_rows=F.count_if(F.col(EVENT_TIME).isNotNull())),
+        side("feed", kept.select("merchant", "category").distinct(), merchant_pairs=one),
+        side("star", fact, rows=one, amount=exact_amount_sum(F.col("amt")), fraud=F.count_if(F.col("is_fraud") == 1)),
+        side("star", star["customer"], cards=one),
+        side("star", star["merchant"], merchant_pairs=one),
+        side("star", fact.join(days, fact["date_id"] == days["_d"], "left_semi"), dated_rows=one),
+    ]
+    both = reduce(DataFrame.unionByName, parts).groupBy("measure").agg(
+        F.max(F.when(F.col("side") == "feed", F.col("value"))).alias("feed_value"),
+        F.max(F.when(F.col("side") == "star", F.col("value"))).alias("star_value"))
+    return both.withColumn("matches", F.coalesce(F.col("feed_value") == F.col("star_value"),
+                                                 F.col("feed_value").isNull() & F.col("star_value").isNull()))
 
 
 def star_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,9 +48,8 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_hitters(df: DataFrame, col: str, share: float, out: str = "est_count") -> DataFrame:
     """Values holding at least ``share`` of the rows, with their row counts."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(out))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    # ``total`` is one row; the join attaches the feed size to each count.
-    return counts.join(total, how="inner").where(F.col(out) >= F.col("_total") * share).select(col, out)
+    total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return counts.where(F.col(out) >= F.lit(total * share)).select(col, out)
 
 
 def approx_heavy_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
