@@ -46,16 +46,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return df.withColumn("_first_rn", F.row_number().over(w)).where("_first_rn = 1").drop("_first_rn")
 
 
-def dense_rank_by(df: DataFrame, order: str, out: str, width: int = BUCKET_ROWS) -> DataFrame:
+def dense_rank_by(df: DataFrame, order: str, out: str, width: int = BUCKET_ROWS,
+                  store_input: bool = True) -> DataFrame:
     """Adds ``out`` = 1..N following the integer column ``order`` (unique per row).
 
     Rows are grouped into buckets of ``width`` consecutive order values, so a
     bucket never holds more than ``width`` rows. Each bucket is ranked on its
     own; the running count of all earlier buckets (one row per bucket) is added.
     The result does not depend on how ``df`` is partitioned. The input is read
-    twice (ranks and bucket counts), so it is written once and read back.
+    twice (ranks and bucket counts), so by default it is written once and read
+    back; with ``store_input=False`` the count branch recomputes it, which is
+    cheaper when that branch needs only a few narrow columns of a wide input.
     """
-    bucketed = materialize(df, "ranked_input").withColumn("_bucket", F.floor(F.col(order) / width))
+    source = materialize(df, "ranked_input") if store_input else df
+    bucketed = source.withColumn("_bucket", F.floor(F.col(order) / width))
     offsets = (
         bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_offset", F.coalesce(

@@ -60,7 +60,8 @@ def stored_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def number_kept(kept: DataFrame) -> DataFrame:
     """Cleaned layout: ``source_seq`` (1-based rank in source order) and every
     feed column but the row number."""
-    numbered = dense_rank_by(kept, ORD, "source_seq")
+    # The bucket counts need only the key and order columns of the kept rows.
+    numbered = dense_rank_by(kept, ORD, "source_seq", store_input=False)
     cols = [c for c in FEED_COLUMNS if c != "row_no"]
     return numbered.select(F.col("source_seq").cast("long"), *cols)
 

@@ -167,4 +167,4 @@ def late_rows_report(spark: SparkSession, tables_dir: str, threshold_seconds: in
 
 def number_kept_with_row(kept: DataFrame) -> DataFrame:
     """Kept rows with ``source_seq`` and their row number still attached."""
-    return dense_rank_by(kept, ORD, "source_seq")
+    return dense_rank_by(kept, ORD, "source_seq", store_input=False)
