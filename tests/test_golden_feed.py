@@ -16,6 +16,7 @@ from starloom.plans.feed import clean, read_feed_csv
 from starloom.plans.star import build_star
 from starloom.operators.profile import value_counts
 
+# Made-up feed rows for the test.
 FIRST = """,trans_date_trans_time,cc_num,merchant,category,amt,street,trans_num,is_fraud
 0,2020-12-31 23:59:59,4000000000000000002,"Zed, Inc",travel,10.00,1 Old St,t1,0
 1,2021-01-01 00:00:00,4000000000000000001,Acme,grocery,1.25,2 Elm St,t2,1
