@@ -43,6 +43,8 @@ JOBS = {
     "top_fraud_merchants": reports.top_fraud_merchants,
     "customer_spend_summary": reports.customer_spend_summary,
     "fraud_rate_by_state": reports.fraud_rate_by_state,
+    "amount_band_fraud_profile": reports.amount_band_fraud_profile,
+    "distance_band_fraud_profile": reports.distance_band_fraud_profile,
     "trans_num_conflicts": quality.trans_num_conflicts,
     "card_attribute_conflicts": quality.card_attribute_conflicts,
     "categorical_typo_candidates": quality.categorical_typo_candidates,
@@ -103,6 +105,8 @@ REFERENCE_SQL = {
     "top_fraud_merchants": reports_sql.TOP_FRAUD_MERCHANTS_SQL,
     "customer_spend_summary": reports_sql.CUSTOMER_SPEND_SUMMARY_SQL,
     "fraud_rate_by_state": reports_sql.FRAUD_RATE_BY_STATE_SQL,
+    "amount_band_fraud_profile": reports_sql.AMOUNT_BAND_FRAUD_PROFILE_SQL,
+    "distance_band_fraud_profile": reports_sql.DISTANCE_BAND_FRAUD_PROFILE_SQL,
     "trans_num_conflicts": quality_sql.TRANS_NUM_CONFLICTS_SQL,
     "card_attribute_conflicts": quality_sql.CARD_ATTRIBUTE_CONFLICTS_SQL,
     "categorical_typo_candidates": quality_sql.CATEGORICAL_TYPO_CANDIDATES_SQL,

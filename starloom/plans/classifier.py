@@ -14,9 +14,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.geo import haversine_km
 from starloom.functions.nulls import usable_amount
 from starloom.plans.feed import EVENT_TIME, stored_kept_rows
 from starloom.session import new_folder
@@ -28,14 +29,6 @@ NUMERIC_FEATURES = ("f_amt", "f_hour", "f_weekday", "f_age", "f_distance", "f_ci
 MISSING = -1.0
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in kilometres."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * 6371.0) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
 def with_features(df: DataFrame) -> DataFrame:
     """Adds the numeric feature columns; a missing input becomes -1."""
     ts = F.col(EVENT_TIME)

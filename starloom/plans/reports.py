@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import dates as D
+from starloom.functions.geo import haversine_km
 from starloom.functions.nulls import usable_amount
 from starloom.operators.ordering import lookup
 from starloom.plans.feed import EVENT_TIME, kept_rows, load_feed, stored_kept_rows
@@ -159,3 +160,38 @@ def fraud_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
                                F.sum("labelled_count").alias("labelled_count"))
     return g.select("state", "customers", "txn_count", "fraud_count", "labelled_count",
                     fraud_rate().alias("fraud_rate"))
+
+
+# Upper bounds of the amount bands (the last band is open above).
+AMOUNT_BANDS = (10.0, 50.0, 100.0, 250.0, 500.0, 1000.0)
+# Upper bounds of the holder-to-merchant distance bands in kilometres.
+DISTANCE_BANDS_KM = (25.0, 50.0, 100.0, 250.0, 500.0)
+
+
+def band_of(value, bounds) -> Column:
+    """1-based band of a value: the first bound it stays below; len+1 above all."""
+    expr = F.lit(len(bounds) + 1)
+    for i in range(len(bounds), 0, -1):
+        expr = F.when(value < bounds[i - 1], F.lit(i)).otherwise(expr)
+    return F.when(value.isNotNull(), expr).cast("int")
+
+
+def band_report(kept: DataFrame, value: Column, bounds: tuple[float, ...], lower: str, upper: str) -> DataFrame:
+    """Rows, fraud and fraud rate per band of a value; rows without a value are left out."""
+    lows = F.array(F.lit(None).cast("double"), *[F.lit(b) for b in bounds])
+    highs = F.array(*[F.lit(b) for b in bounds], F.lit(None).cast("double"))
+    g = kept.withColumn("band", band_of(value, bounds)).where(F.col("band").isNotNull()).groupBy("band").agg(
+        *fraud_measures())
+    return g.select("band", F.element_at(lows, F.col("band")).alias(lower), F.element_at(highs, F.col("band")).alias(upper),
+                    "txn_count", "fraud_count", "labelled_count", fraud_rate().alias("fraud_rate"))
+
+
+def amount_band_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per amount band of the cleaned feed (amounts neither null nor NaN)."""
+    return band_report(_kept(spark, tables_dir), usable_amount(F.col("amt")), AMOUNT_BANDS, "amount_from", "amount_below")
+
+
+def distance_band_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per band of the distance between holder home and merchant."""
+    d = haversine_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long"))
+    return band_report(_kept(spark, tables_dir), F.when(~F.isnan(d), d), DISTANCE_BANDS_KM, "km_from", "km_below")

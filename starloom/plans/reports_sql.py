@@ -70,3 +70,30 @@ SELECT dc.state, count(DISTINCT dc.customer_id) AS customers, count(*) AS txn_co
        CASE WHEN count(*) FILTER (WHERE ft.is_fraud IN (0, 1)) > 0
             THEN count(*) FILTER (WHERE ft.is_fraud = 1) / count(*) FILTER (WHERE ft.is_fraud IN (0, 1)) END AS fraud_rate
 FROM ft JOIN dc ON ft.customer_id = dc.customer_id GROUP BY 1"""
+
+_BAND_RATE = "CASE WHEN count(*) FILTER (WHERE is_fraud IN (0, 1)) > 0 THEN count(*) FILTER (WHERE is_fraud = 1) / count(*) FILTER (WHERE is_fraud IN (0, 1)) END"
+
+
+def _band_sql(value: str, bounds: tuple[float, ...], lower: str, upper: str) -> str:
+    cases = " ".join(f"WHEN v < {b} THEN {i + 1}" for i, b in enumerate(bounds))
+    lows = "[NULL, " + ", ".join(f"{b}" for b in bounds) + "]"
+    highs = "[" + ", ".join(f"{b}" for b in bounds) + ", NULL]"
+    return f"""WITH {KEPT_SQL},
+v AS (SELECT *, {value} AS v FROM kept),
+b AS (SELECT *, CAST(CASE {cases} ELSE {len(bounds) + 1} END AS INTEGER) AS band FROM v WHERE v IS NOT NULL)
+SELECT band, CAST(({lows}::DOUBLE[])[band] AS DOUBLE) AS {lower}, CAST(({highs}::DOUBLE[])[band] AS DOUBLE) AS {upper},
+       count(*) AS txn_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud IN (0, 1)) AS labelled_count, {_BAND_RATE} AS fraud_rate
+FROM b GROUP BY band"""
+
+
+AMOUNT_BAND_FRAUD_PROFILE_SQL = _band_sql(
+    "CASE WHEN amt IS NOT NULL AND NOT isnan(amt) THEN amt END", (10.0, 50.0, 100.0, 250.0, 500.0, 1000.0),
+    "amount_from", "amount_below")
+
+_HAVERSINE = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(merch_lat - lat) / 2), 2)
+    + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2))))"""
+
+DISTANCE_BAND_FRAUD_PROFILE_SQL = _band_sql(
+    f"CASE WHEN NOT isnan({_HAVERSINE}) THEN {_HAVERSINE} END", (25.0, 50.0, 100.0, 250.0, 500.0),
+    "km_from", "km_below")
