@@ -53,6 +53,7 @@ JOBS = {
     "merchant_multi_category": quality.merchant_multi_category,
     "card_amount_outliers": quality.card_amount_outliers,
     "late_rows_report": quality.late_rows_report,
+    "card_velocity_bursts": quality.card_velocity_bursts,
     "ingest_csv_feed": csv_feed.ingest_csv_feed,
     "csv_feed_fact_build": csv_feed.csv_feed_fact_build,
     "csv_schema_inference": csv_feed.csv_schema_inference,
@@ -115,6 +116,7 @@ REFERENCE_SQL = {
     "merchant_multi_category": quality_sql.MERCHANT_MULTI_CATEGORY_SQL,
     "card_amount_outliers": quality_sql.CARD_AMOUNT_OUTLIERS_SQL,
     "late_rows_report": quality_sql.LATE_ROWS_REPORT_SQL,
+    "card_velocity_bursts": quality_sql.CARD_VELOCITY_BURSTS_SQL,
     "star_schema_export": star.FACT_TRANSACTIONS_SQL,
     "warehouse_load": warehouse_sql.WAREHOUSE_LOAD_SQL,
     "incremental_customer_upsert": warehouse_sql.INCREMENTAL_CUSTOMER_UPSERT_SQL,

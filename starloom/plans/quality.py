@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.nulls import usable_amount
 from starloom.operators.ordering import ROW_BITS, dense_rank_by, lookup
 from starloom.operators.profile import as_text_pairs
+from starloom.operators.ranges import count_within
 from starloom.operators.running import running_total
 from starloom.plans.feed import (EVENT_TIME, FEED_COLUMNS, FEED_FILES, HOLDER_ATTRIBUTES, ORD, kept_rows,
                                  load_feed, stored_kept_rows, with_source_order)
@@ -168,3 +169,13 @@ def late_rows_report(spark: SparkSession, tables_dir: str, threshold_seconds: in
 def number_kept_with_row(kept: DataFrame) -> DataFrame:
     """Kept rows with ``source_seq`` and their row number still attached."""
     return dense_rank_by(kept, ORD, "source_seq", store_input=False)
+
+
+def card_velocity_bursts(spark: SparkSession, tables_dir: str, window_seconds: int = 3600,
+                         min_count: int = 5) -> DataFrame:
+    """Kept transactions preceded, within an hour on the same card, by enough
+    others that the card makes ``min_count`` or more transactions in that hour."""
+    kept = kept_rows(load_feed(spark, tables_dir))
+    counted = count_within(kept, ["cc_num"], EVENT_TIME, ORD, window_seconds, "txn_in_window")
+    return counted.where(F.col("txn_in_window") >= min_count).select(
+        "trans_num", "cc_num", EVENT_TIME, "txn_in_window")

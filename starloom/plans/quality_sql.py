@@ -84,3 +84,10 @@ SELECT trans_num, src_file, CAST(source_seq AS BIGINT) AS source_seq, trans_date
        CAST((epoch_us(prior_max) - epoch_us(trans_date_trans_time)) // 1000000 AS BIGINT) AS lateness_seconds
 FROM p WHERE trans_date_trans_time IS NOT NULL
   AND (epoch_us(prior_max) - epoch_us(trans_date_trans_time)) // 1000000 > 3600"""
+
+CARD_VELOCITY_BURSTS_SQL = f"""WITH {KEPT_SQL},
+c AS (SELECT trans_num, cc_num, trans_date_trans_time,
+             count(*) OVER (PARTITION BY cc_num ORDER BY trans_date_trans_time
+                            RANGE BETWEEN INTERVAL 3600 SECONDS PRECEDING AND CURRENT ROW) AS txn_in_window
+      FROM kept WHERE trans_date_trans_time IS NOT NULL)
+SELECT * FROM c WHERE txn_in_window >= 5"""
