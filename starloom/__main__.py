@@ -18,7 +18,8 @@ def main() -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"starloom-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     JOBS[args.job](spark, args.tables_dir).show(args.show, truncate=False)
 
 
