@@ -1,7 +1,7 @@
 """Missing-value expressions.
 
 Spark counts NaN as a value; the feed's profiles and checks treat a NaN double
-as missing, the way the original pandas workflow does.
+as missing, since a NaN amount or coordinate is a missing measurement.
 """
 
 from __future__ import annotations
