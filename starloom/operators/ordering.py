@@ -134,7 +134,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], ou
     spark = df.sparkSession
     path = new_folder(spark, "work/sorted")
     df.orderBy(*[F.col(g) for g in group], *order).write.mode("errorifexists").parquet(path)
-    back = spark.read.parquet(path).select(
+    back = spark.read.schema(df.schema).parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = (back.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_offset", F.coalesce(F.sum("_n").over(
