@@ -41,13 +41,13 @@ def iso_day(c: Column) -> Column:
 
 
 def month_name(c: Column) -> Column:
-    """Full English month name of a date."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(c))
+    """Full English month name of a date (null for null)."""
+    return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(c)))
 
 
 def day_name(c: Column) -> Column:
-    """Full English weekday name of a date."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), iso_day(c))
+    """Full English weekday name of a date (null for null)."""
+    return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), iso_day(c)))
 
 
 def quarter_label(c: Column) -> Column:
