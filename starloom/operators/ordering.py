@@ -10,6 +10,11 @@ explicit columns and never move a whole table, key or group into one task:
 * ``dense_rank_by`` numbers rows 1..N in a global order without a global
   window: rows are bucketed by order value, ranked inside each bucket, and
   shifted by the row counts of all earlier buckets.
+* ``rank_within`` ranks rows inside groups of any size by any order: a
+  distributed sort is written once and positions come from file offsets.
+
+The only windows without a partition run over tables with one row per bucket,
+per written file or per metadata item, whose size the configuration bounds.
 """
 
 from __future__ import annotations
