@@ -44,12 +44,17 @@ def upsert_customers(kept: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def incremental_customer_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Adds the feed's new cards to the stored customer dimension and publishes it."""
+    """Adds the feed's new cards to the stored customer dimension.
+
+    Only the new rows are written (and committed); the result is the stored
+    dimension followed by that addition, so the stored rows are never rewritten.
+    """
     kept = kept_rows(load_feed(spark, tables_dir))
-    merged = upsert_customers(kept, read_table(spark, tables_dir, "wh_customer"))
+    stored = read_table(spark, tables_dir, "wh_customer")
+    added = new_customers(kept, stored).select(*[F.col(c).cast(stored.schema[c].dataType) for c in CUSTOMER_COLUMNS])
     root = out_dir or new_folder(spark, "incremental_customer_upsert")
-    written = publish(spark, root, {"customer": merged})
-    return read_version(spark, written["customer"])
+    written = publish(spark, root, {"customer": added})
+    return stored.select(*CUSTOMER_COLUMNS).unionByName(read_version(spark, written["customer"]))
 
 
 def new_merchants(kept: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
