@@ -122,4 +122,5 @@ REFERENCE_SQL = {
     "incremental_customer_upsert": warehouse_sql.INCREMENTAL_CUSTOMER_UPSERT_SQL,
     "incremental_fact_append": warehouse_sql.INCREMENTAL_FACT_APPEND_SQL,
     "customer_identity_groups": identity.CUSTOMER_IDENTITY_GROUPS_SQL,
+    "approx_heavy_merchants": sketches.APPROX_HEAVY_MERCHANTS_SQL,
 }

@@ -55,3 +55,15 @@ def heavy_hitters(df: DataFrame, col: str, share: float, out: str = "est_count")
 def approx_heavy_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants with at least one percent of the cleaned feed's transactions."""
     return heavy_hitters(kept_rows(load_feed(spark, tables_dir)), "merchant", 0.01)
+
+
+# Reference SQL (DuckDB); the counts here are exact, so they equal these.
+APPROX_HEAVY_MERCHANTS_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY trans_num
+           ORDER BY CASE src_file WHEN 'feed_test.csv' THEN 1 WHEN 'feed_train.csv' THEN 2 ELSE 3 END,
+                    row_no) AS rn
+    FROM card_feed) WHERE rn = 1),
+c AS (SELECT merchant, count(*) AS est_count FROM kept GROUP BY merchant)
+SELECT merchant, est_count FROM c WHERE est_count >= (SELECT count(*) FROM kept) * 0.01"""
