@@ -22,18 +22,18 @@ from starloom.sources.tables import read_table
 CUSTOMER_COLUMNS = ("customer_id", "cc_num", *HOLDER_ATTRIBUTES)
 
 
-def after_largest(new: DataFrame, stored: DataFrame, id_col: str, order: str) -> DataFrame:
+def after_largest(new: DataFrame, stored: DataFrame, id_col: str, order: str, store_input: bool = True) -> DataFrame:
     """Numbers new members largest-stored-id + 1, 2, ... in ``order``."""
     top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top")).first()["_top"]
-    ranked = dense_rank_by(new, order, "_rank")
+    ranked = dense_rank_by(new, order, "_rank", store_input=store_input)
     return ranked.withColumn(id_col, F.lit(top) + F.col("_rank")).drop("_rank")
 
 
-def new_customers(kept: DataFrame, stored: DataFrame) -> DataFrame:
+def new_customers(kept: DataFrame, stored: DataFrame, store_input: bool = True) -> DataFrame:
     """Cards of the kept rows missing from the stored dimension, numbered after it."""
     firsts = keep_first(kept.select("cc_num", ORD, *HOLDER_ATTRIBUTES), ["cc_num"], [ORD])
     new = firsts.join(stored.select("cc_num"), "cc_num", "left_anti")
-    return after_largest(new, stored, "customer_id", ORD).select(*CUSTOMER_COLUMNS)
+    return after_largest(new, stored, "customer_id", ORD, store_input).select(*CUSTOMER_COLUMNS)
 
 
 def upsert_customers(kept: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def incremental_customer_upsert(spark: SparkSession, tables_dir: str, out_dir: s
     return stored.select(*CUSTOMER_COLUMNS).unionByName(read_version(spark, written["customer"]))
 
 
-def new_merchants(kept: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
+def new_merchants(kept: DataFrame, rows: DataFrame, stored: DataFrame, store_input: bool = True) -> DataFrame:
     """Merchant pairs of ``rows`` missing from the stored dimension, numbered after
     its largest id in the order of their first kept row."""
     s = stored.select(F.col("merchant_name").alias("_n"), F.col("category").alias("_c"))
@@ -68,7 +68,8 @@ def new_merchants(kept: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFr
     fcond = missing["merchant"].eqNullSafe(firsts["merchant"]) & missing["category"].eqNullSafe(firsts["category"])
     ordered = missing.join(firsts, fcond).select(missing["merchant"].alias("merchant_name"),
                                                  missing["category"], firsts["_first"])
-    return after_largest(ordered, stored, "merchant_id", "_first").select("merchant_id", "merchant_name", "category")
+    return after_largest(ordered, stored, "merchant_id", "_first", store_input).select(
+        "merchant_id", "merchant_name", "category")
 
 
 def append_plan(kept: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
