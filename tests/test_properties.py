@@ -62,3 +62,11 @@ def test_core_plans_stay_in_the_jvm(spark, sf001, name):
     plan = out.getvalue()
     assert "Scan parquet" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "InPandas" not in plan
+
+
+def test_keep_first_limits_each_key_before_the_shuffle(spark, sf001):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        JOBS["dim_customer"](spark, sf001).explain("formatted")
+    plan = out.getvalue()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
