@@ -65,8 +65,12 @@ def test_core_plans_stay_in_the_jvm(spark, sf001, name):
 
 
 def test_keep_first_limits_each_key_before_the_shuffle(spark, sf001):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        JOBS["dim_customer"](spark, sf001).explain("formatted")
-    plan = out.getvalue()
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    from starloom.operators.ordering import keep_first
+    from starloom.plans.feed import ORD
+    kept = kept_rows(load_feed(spark, sf001))
+    for df in (kept, keep_first(kept.select("cc_num", ORD, "street"), ["cc_num"], [ORD])):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain("formatted")
+        plan = out.getvalue()
+        assert plan.count("WindowGroupLimit") >= 2 and "Partial" in plan
