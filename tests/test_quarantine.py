@@ -14,3 +14,10 @@ def test_rows_per_rule_equal_reported_violations(spark, odd):
     got = {(r["check_name"], r["column_name"]): r["count"] for r in rows}
     assert {k: v for k, v in report.items() if v} == got
     assert sum(report.values()) > 0
+
+
+def test_built_star_reconciles_with_its_feed(spark, odd):
+    from starloom.plans.quality import star_load_reconciliation
+    rows = {r["measure"]: r for r in star_load_reconciliation(spark, odd).collect()}
+    assert set(rows) == {"rows", "cards", "merchant_pairs", "amount", "fraud", "dated_rows"}
+    assert all(r["matches"] for r in rows.values()), rows
