@@ -1,11 +1,12 @@
-"""Connected components of a node-key graph by iterated minimum labels.
-
-Nodes that share a key are linked. Instead of emitting node pairs (which for a
-key shared by many nodes grows with the square of the group), every round
-passes labels node -> key -> node with two grouped minimums, each combined
-map-side. Labels only shrink, so the loop stops once no label changes. The
-label table is written every round (under spark.checkpoint.dir) so the lineage
-stays one round long and a lost executor recomputes one round, not all.
+"""Connected components by alternating star contractions.
+
+Each round links every node's larger neighbours to the smallest node it knows
+(large star), then its smaller neighbours and itself to the smallest of those
+(small star). Paths shorten by about half each time, so the rounds grow with
+the logarithm of the longest chain and the loop ends only when nothing changes.
+Minimums are combined map-side and a hub's links stay separate rows, so no
+group is gathered in one task. The links are written every round (under
+spark.checkpoint.dir): a lost executor recomputes one round, not all.
 """
 
 from __future__ import annotations
@@ -16,24 +17,44 @@ from pyspark.sql import functions as F
 from starloom.session import materialize
 
 
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def star_labels(links: DataFrame) -> DataFrame:
+    """(u, v) links between nodes to one row per linked node that is not the
+    smallest of its component: (u, v = that smallest node)."""
+    links = (links.where(F.col("u") != F.col("v"))
+             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    links = materialize(links, "graph_links")
+    before = _state(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m"))
+        large = (both.where(F.col("v") > F.col("u")).join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("_m"))
+        small = (large.join(least, "u").where(F.col("v") != F.col("_m"))
+                 .select(F.col("v").alias("u"), F.col("_m").alias("v")))
+        links = materialize(small.unionByName(least.withColumnRenamed("_m", "v")).distinct(), "graph_links")
+        after = _state(links)
+        if after == before:
+            break
+        before = after
+    return links
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str,
-                         component: str = "component", max_rounds: int = 100) -> DataFrame:
+                         component: str = "component") -> DataFrame:
     """One row per node of ``nodes`` with ``component`` = the smallest node of its
-    component. ``edges`` holds (node, key) pairs; nodes without edges are alone."""
-    links = materialize(edges.select(node, key).where(F.col(key).isNotNull()).distinct(), "graph_links")
-    labels = materialize(nodes.select(node).distinct().withColumn("_label", F.col(node)), "graph_labels")
-    for i in range(max_rounds):
-        by_key = links.join(labels, node).groupBy(key).agg(F.min("_label").alias("_kl"))
-        offered = links.join(by_key, key).groupBy(node).agg(F.min("_kl").alias("_offer"))
-        nxt = (labels.join(offered, node, "left")
-               .select(node, F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
-                       (F.col("_offer") < F.col("_label")).alias("_moved")))
-        nxt = materialize(nxt, "graph_labels")
-        changed = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("_label", component)
+    component. ``edges`` holds (node, key) pairs; nodes that share a key are
+    linked, nodes without edges are alone. A key links its nodes to its smallest
+    one, never each node to each."""
+    pairs = edges.select(F.col(node).alias("u"), F.col(key).alias("_key")).where(F.col("_key").isNotNull())
+    hubs = pairs.groupBy("_key").agg(F.min("u").alias("v"))
+    labels = star_labels(pairs.join(hubs, "_key").select("u", "v"))
+    return (nodes.select(node).distinct().join(labels.withColumnRenamed("u", node), node, "left")
+            .select(node, F.coalesce("v", node).alias(component)))
 
 
 def component_sizes(labels: DataFrame, component: str = "component", size: str = "size") -> DataFrame:
