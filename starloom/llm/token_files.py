@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = all(whole(t) == sum(map(whole, t.split()), []) for t in (" One  two,\nthree's 4a b ", "a b", "É 's x"))
+        self.marks_apart = whole("abc.,!") == whole("abc") + whole(".,!") and whole("É'$") == whole("É") + whole("'$")
         vocabulary = self.tokenizer.get_vocab()
         self.bits = bits_for(max(vocabulary.values()) + 1)
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
@@ -80,7 +82,18 @@ class WordEncoder:
         self.table = WordTable()
 
     def _learn(self, words: list[str]) -> None:
-        """Adds words; runs of letters are encoded together and told apart by the word-end mark."""
+        """Adds words. One that ends in punctuation is put together from its letters and its marks."""
+        apart = {w: (core, w[len(core):]) for w in words if self.marks_apart and not w.isalpha()
+                 and (core := w.rstrip(punctuation)).isalpha()}
+        self._encode([w for w in words if w not in apart])
+        if apart:
+            parts = list(chain.from_iterable(apart.values()))
+            self._encode([w for w in set(parts) if w not in self.table.known])
+            lengths = self.table.lengths(parts).reshape(-1, 2).sum(1)
+            self.table.learn(list(apart), lengths, self.table.encode(parts))
+
+    def _encode(self, words: list[str]) -> None:
+        """Runs of letters are encoded together and told apart by the word-end mark."""
         plain = [w for w in words if w.isalpha()] if self.ends.any() else []
         ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
         stops = np.flatnonzero(self.ends[ids]) + 1

@@ -30,6 +30,10 @@ class WordTable:
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
 
+    def lengths(self, words: Sequence[str]) -> np.ndarray:
+        """How many ids each of the known words has."""
+        return np.diff(self.starts)[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
+
     def encode(self, words: Sequence[str]) -> np.ndarray:
         """The ids of a sequence of known words."""
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
