@@ -29,6 +29,10 @@ NUMERIC_FEATURES = ("f_amt", "f_hour", "f_weekday", "f_age", "f_distance", "f_ci
 MISSING = -1.0
 
 
+# Categories are hashed into so many groups, so a feed may have any number of them.
+GROUPS = 127
+
+
 def with_features(df: DataFrame) -> DataFrame:
     """Adds the numeric feature columns; a missing input becomes -1."""
     ts = F.col(EVENT_TIME)
@@ -41,18 +45,19 @@ def with_features(df: DataFrame) -> DataFrame:
         "f_distance": haversine_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long")),
         "f_city_pop": F.log1p(F.greatest(F.col("city_pop").cast("double"), F.lit(0.0))),
     }
-    return df.withColumns({k: F.coalesce(F.when(~F.isnan(v), v), F.lit(MISSING)) for k, v in feats.items()})
+    folded = {f"{c}_group": F.pmod(F.xxhash64(F.lower(F.trim(c))), F.lit(GROUPS)).cast("string") for c in ("category", "gender")}
+    return df.withColumns({k: F.coalesce(F.when(~F.isnan(v), v), F.lit(MISSING)) for k, v in feats.items()} | folded)
 
 
 def fraud_pipeline(seed: int = 7) -> Pipeline:
-    """Index category and gender, assemble features, fit boosted trees."""
+    """Index the groups of category and gender, assemble features, fit boosted trees."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=["category", "gender"], outputCols=["f_category", "f_gender"],
+        StringIndexer(inputCols=["category_group", "gender_group"], outputCols=["f_category", "f_gender"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "f_category", "f_gender"], outputCol="features",
                         handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=seed,
-                      maxBins=64),
+                      maxBins=GROUPS + 1),
     ])
 
 

@@ -35,12 +35,18 @@ FEED_COLUMNS = tuple(FEED_TYPES)
 HOLDER_ATTRIBUTES = ("first", "last", "gender", "dob", "job", "street", "city", "state", "zip")
 
 ORD = "_ord"
+SOURCE_RANK = "source_rank"
 EVENT_TIME = "trans_date_trans_time"
 
 
 def with_source_order(feed: DataFrame, files: tuple[str, ...] = FEED_FILES) -> DataFrame:
-    """Adds ``_ord``: file position in the read order, then row number."""
-    return feed.withColumn(ORD, packed_order(source_rank(F.col("src_file"), files), F.col("row_no")))
+    """Adds ``_ord``: file position in the read order, then row number.
+
+    Feeds from ``read_feed_csv`` carry the position of their file; for others it
+    follows from ``files``.
+    """
+    rank = F.col(SOURCE_RANK) if SOURCE_RANK in feed.columns else source_rank(F.col("src_file"), files)
+    return feed.withColumn(ORD, packed_order(rank, F.col("row_no")))
 
 
 def kept_rows(feed: DataFrame) -> DataFrame:
@@ -59,10 +65,11 @@ def stored_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def number_kept(kept: DataFrame) -> DataFrame:
     """Cleaned layout: ``source_seq`` (1-based rank in source order) and every
-    feed column but the row number."""
+    column but the row number; columns the feed layout does not know come last."""
     # The bucket counts need only the key and order columns of the kept rows.
     numbered = dense_rank_by(kept, ORD, "source_seq", store_input=False)
-    cols = [c for c in FEED_COLUMNS if c != "row_no"]
+    more = [c for c in kept.columns if c not in (*FEED_COLUMNS, ORD, SOURCE_RANK)]
+    cols = [*(c for c in FEED_COLUMNS if c != "row_no"), *more]
     return numbered.select(F.col("source_seq").cast("long"), *cols)
 
 
@@ -84,7 +91,8 @@ def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = Fals
     and bound by header name.
 
     ``src_file`` is ``names[i]`` for the i-th path, or the file's base name;
-    columns a file lacks are null. Text is cast by name to the feed types, so
+    columns a file lacks are null, and further columns stay as text.
+    ``source_rank`` keeps the list position for cleaning. Text is cast by name to the feed types, so
     event times keep their wall clock whatever the session time zone.
     """
     raw = read_csv(spark, paths, multi_line)
@@ -97,7 +105,8 @@ def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = Fals
         if c != "src_file":
             src = F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string")
             cols.append(src.try_cast(t).alias(c))
-    return raw.select(*cols)
+    more = [c for c in raw.columns if c not in (*FEED_TYPES, SOURCE_RANK, "source_file")]
+    return raw.select(*cols, SOURCE_RANK, *more)
 
 
 def load_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

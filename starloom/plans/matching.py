@@ -28,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Words naming a legal form or a family firm, dropped from match keys.
 LEGAL_FORMS = ("inc", "incorporated", "llc", "ltd", "limited", "co", "corp", "corporation", "company",
                "group", "plc", "gmbh", "ag", "sa", "and", "sons", "partners")
-TYPO_MIN_LENGTH = 8
+# In a shorter name, one letter more or less makes another name, not a typo.
+TYPO_MIN_LENGTH = 5
 
 
 def fold_text(s: str | None) -> str | None:
@@ -58,9 +59,12 @@ def match_key(name: Column) -> Column:
 
 
 def deletion_variants(key: Column) -> Column:
-    """The key itself and, for long keys, every string with one character removed."""
-    dels = F.transform(F.sequence(F.lit(1), F.length(key)),
-                       lambda i: F.concat(key.substr(F.lit(1), i - 1), key.substr(i + 1, F.lit(10**6))))
+    """The key itself and, unless it is very short, every string with one character removed.
+
+    Digits stay: numbers tell branches apart, and are no typos.
+    """
+    letters = F.filter(F.sequence(F.lit(1), F.length(key)), lambda i: ~key.substr(i, F.lit(1)).rlike("[0-9]"))
+    dels = F.transform(letters, lambda i: F.concat(key.substr(F.lit(1), i - 1), key.substr(i + 1, F.length(key))))
     return F.when(F.length(key) >= TYPO_MIN_LENGTH, F.array_union(F.array(key), dels)).otherwise(F.array(key))
 
 

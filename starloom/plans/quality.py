@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import usable_amount
-from starloom.operators.ordering import ROW_BITS, dense_rank_by, lookup
+from starloom.operators.ordering import dense_rank_by, lookup
 from starloom.operators.profile import as_text_pairs
 from starloom.operators.ranges import count_within
 from starloom.operators.running import running_total
-from starloom.plans.feed import (EVENT_TIME, FEED_COLUMNS, FEED_FILES, HOLDER_ATTRIBUTES, ORD, kept_rows,
+from starloom.plans.feed import (EVENT_TIME, FEED_COLUMNS, HOLDER_ATTRIBUTES, ORD, kept_rows,
                                  load_feed, stored_kept_rows, with_source_order)
 from starloom.plans.star import build_star
 from starloom.session import materialize
@@ -26,25 +26,18 @@ CONTENT = tuple(c for c in FEED_COLUMNS if c not in ("src_file", "row_no"))
 TYPO_COLUMNS = ("merchant", "category", "gender", "city", "state")
 
 
-def decode_order(c):
-    """(source file, row number) of a packed order value."""
-    rank = F.shiftright(c, ROW_BITS)
-    return (F.element_at(F.array(*[F.lit(f) for f in FEED_FILES]), rank.cast("int")),
-            c - F.shiftleft(rank, ROW_BITS))
-
-
 def trans_num_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids that occur with differing content, and the row cleaning keeps."""
     feed = with_source_order(load_feed(spark, tables_dir)).where(F.col("trans_num").isNotNull())
-    versions = feed.groupBy(*CONTENT).agg(F.count(F.lit(1)).alias("_n"), F.min(ORD).alias("_first"))
+    first = F.min(F.struct(ORD, "src_file", "row_no")).alias("_first")
+    versions = feed.groupBy(*CONTENT).agg(F.count(F.lit(1)).alias("_n"), first)
     per_id = versions.groupBy("trans_num").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"), F.min("_first").alias("_kept"),
         F.min(EVENT_TIME).alias("_t0"), F.max(EVENT_TIME).alias("_t1"),
         F.sum(F.when(F.col(EVENT_TIME).isNotNull(), F.col("_n")).otherwise(0)).alias("_timed"))
-    src, row_no = decode_order(F.col("_kept"))
     return per_id.where(F.col("versions") > 1).select(
-        "trans_num", F.col("rows").cast("long"), "versions", src.alias("kept_src_file"),
-        row_no.alias("kept_row_no"),
+        "trans_num", F.col("rows").cast("long"), "versions", F.col("_kept.src_file").alias("kept_src_file"),
+        F.col("_kept.row_no").alias("kept_row_no"),
         F.when(F.col("_timed") >= 2, F.timestamp_diff("SECOND", F.col("_t0"), F.col("_t1"))).cast("long")
         .alias("time_shift_seconds"))
 

@@ -191,7 +191,14 @@ def amount_band_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return band_report(_kept(spark, tables_dir), usable_amount(F.col("amt")), AMOUNT_BANDS, "amount_from", "amount_below")
 
 
-def distance_band_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fraud rate per band of the distance between holder home and merchant."""
+def valid_distance_km() -> Column:
+    """Distance between holder home and merchant, null unless both lie on the globe."""
     d = haversine_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long"))
-    return band_report(_kept(spark, tables_dir), F.when(~F.isnan(d), d), DISTANCE_BANDS_KM, "km_from", "km_below")
+    on_globe = [F.abs(c) <= most for c, most in (("lat", 90), ("merch_lat", 90), ("long", 180), ("merch_long", 180))]
+    return F.when(on_globe[0] & on_globe[1] & on_globe[2] & on_globe[3] & ~F.isnan(d), d)
+
+
+def distance_band_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per band of the distance between holder home and merchant; rows
+    with a latitude beyond 90 or a longitude beyond 180 degrees are left out."""
+    return band_report(_kept(spark, tables_dir), valid_distance_km(), DISTANCE_BANDS_KM, "km_from", "km_below")

@@ -95,5 +95,6 @@ _HAVERSINE = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(merch_lat - la
     + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2))))"""
 
 DISTANCE_BAND_FRAUD_PROFILE_SQL = _band_sql(
-    f"CASE WHEN NOT isnan({_HAVERSINE}) THEN {_HAVERSINE} END", (25.0, 50.0, 100.0, 250.0, 500.0),
+    f"CASE WHEN abs(lat) <= 90 AND abs(merch_lat) <= 90 AND abs(long) <= 180 AND abs(merch_long) <= 180 "
+    f"AND NOT isnan({_HAVERSINE}) THEN {_HAVERSINE} END", (25.0, 50.0, 100.0, 250.0, 500.0),
     "km_from", "km_below")

@@ -46,9 +46,9 @@ def test_export_rerun_replaces_all_tables_with_same_ids(spark):
         paths.append(path)
     cleaned = clean(read_feed_csv(spark, paths))
     root = os.path.join(folder, "star")
-    one = {n: sorted(map(tuple, df.collect()), key=str) for n, df in export_star(cleaned, root).items()}
+    one = {n: sorted(map(tuple, df.collect()), key=str) for n, df in export_star(cleaned, root)[0].items()}
     first_commit = publish.current_record(spark, root, "transactions")["commit_id"]
-    two = {n: sorted(map(tuple, df.collect()), key=str) for n, df in export_star(cleaned, root).items()}
+    two = {n: sorted(map(tuple, df.collect()), key=str) for n, df in export_star(cleaned, root)[0].items()}
     assert one == two
     commits = {publish.current_record(spark, root, n)["commit_id"] for n in STAR_TABLES}
     assert len(commits) == 1 and commits != {first_commit}
