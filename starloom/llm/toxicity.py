@@ -76,7 +76,10 @@ def fit_label_model(together: np.ndarray, n: int, prior: float) -> LabelModel:
     for i in range(k):
         found = [cov[i, a] * cov[i, b] / cov[a, b] for a in range(k) for b in range(a)
                  if i not in (a, b) and min(cov[i, a], cov[i, b], cov[a, b]) > 0]
-        d[i] = np.sqrt(np.median(found)) if found else 0.0
+        if found:
+            d[i] = np.sqrt(np.median(found))
+        elif i < LEXICONS:  # too few voters fire together; a lexicon's terms were chosen for their precision
+            d[i] = rate[i] * (PRECISION / prior - (1 - PRECISION) / (1 - prior)) * np.sqrt(prior * (1 - prior))
     gap = np.minimum(d / np.sqrt(prior * (1 - prior)), rate / prior)
     spread = np.sqrt(np.maximum(rate * (1 - rate), 1e-12))
     own = (cov - np.outer(d, d)) / np.outer(spread, spread)
