@@ -267,6 +267,13 @@ def best_states(matrices: np.ndarray) -> np.ndarray:
     return np.array(states[::-1])
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of at most so many rows, which bounds what a worker holds besides its input."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 @lru_cache(maxsize=2)
 def pieces(path: str) -> Pieces:
     return Pieces(path)
@@ -320,7 +327,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for b in batches:
+        for b in slices(batches):
             ids, counts = p.encode(b.column(1).to_pylist())
             lists = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), ids.astype(np.int32))
             yield pa.RecordBatch.from_arrays([b.column(0), lists], ["doc_id", "ids"])
@@ -335,7 +342,7 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for b in batches:
+        for b in slices(batches):
             ids, ends = b.column(1).flatten().to_numpy(), np.cumsum(b.column(1).value_lengths().to_numpy())
             text = [p.decode(x) for x in np.split(ids, ends[:-1])]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(text)], ["doc_id", "ids", "text"])
