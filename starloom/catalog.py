@@ -3,8 +3,8 @@ result. Used by the command-line runner and the test suite."""
 
 from __future__ import annotations
 
-from starloom.plans import (classifier, csv_feed, export, feed, identity, incremental, matching, profiles,
-                            quality, quality_sql, reports, reports_sql, sketches, star, warehouse, warehouse_sql)
+from starloom.plans import (classifier, csv_feed, export, feed, fraud, history, identity, incremental, matching, merge,
+                            profiles, quality, quality_sql, reports, reports_sql, sketches, star, warehouse, warehouse_sql)
 
 JOBS = {
     "clean_feed": feed.clean_feed,
@@ -67,6 +67,13 @@ JOBS = {
     "customer_identity_groups": identity.customer_identity_groups,
     "merchant_name_matching": matching.merchant_name_matching,
     "fraud_classifier": classifier.fraud_classifier,
+    "merchant_dimension_history": history.merchant_dimension_history,
+    "customer_address_history": history.customer_address_history,
+    "fraud_feature_table": fraud.fraud_feature_table,
+    "common_purchase_points": fraud.common_purchase_points,
+    "warehouse_dimension_merge": merge.warehouse_dimension_merge,
+    "spend_cube": reports.spend_cube,
+    "csv_files_clean_store": csv_feed.csv_files_clean_store,
 }
 
 REFERENCE_SQL = {
@@ -123,4 +130,10 @@ REFERENCE_SQL = {
     "incremental_fact_append": warehouse_sql.INCREMENTAL_FACT_APPEND_SQL,
     "customer_identity_groups": identity.CUSTOMER_IDENTITY_GROUPS_SQL,
     "approx_heavy_merchants": sketches.APPROX_HEAVY_MERCHANTS_SQL,
+    "merchant_dimension_history": history.MERCHANT_DIMENSION_HISTORY_SQL,
+    "customer_address_history": history.CUSTOMER_ADDRESS_HISTORY_SQL,
+    "fraud_feature_table": fraud.FRAUD_FEATURE_TABLE_SQL,
+    "common_purchase_points": fraud.COMMON_PURCHASE_POINTS_SQL,
+    "warehouse_dimension_merge": merge.WAREHOUSE_DIMENSION_MERGE_SQL,
+    "spend_cube": reports_sql.SPEND_CUBE_SQL,
 }

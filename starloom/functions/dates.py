@@ -35,6 +35,12 @@ def time_of_day(c: Column) -> Column:
     return F.format_string("%02d:%02d:%02d", F.hour(c), F.minute(c), F.second(c))
 
 
+def time_of_day_micros(c: Column) -> Column:
+    """Microseconds from midnight to a wall-clock timestamp, fraction included."""
+    whole = F.hour(c).cast("long") * 3600 + F.minute(c) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def iso_day(c: Column) -> Column:
     """ISO weekday, 1 for Monday to 7 for Sunday."""
     return (F.weekday(c) + 1).cast("int")

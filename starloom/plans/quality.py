@@ -57,9 +57,14 @@ def card_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cc_num", "attribute", "distinct_values", "first_value", "rows")
 
 
+def without_outer_space(c):
+    """Text without leading and trailing white space (any Unicode space)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normal_form(c):
-    """Text without outer white space (any Unicode space), lower-cased."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    """Text without outer white space, lower-cased."""
+    return F.lower(without_outer_space(c))
 
 
 def categorical_typo_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

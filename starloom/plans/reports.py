@@ -17,6 +17,8 @@ from starloom.functions.nulls import usable_amount
 from starloom.operators.ordering import lookup
 from starloom.plans.feed import EVENT_TIME, kept_rows, load_feed, stored_kept_rows
 from starloom.plans.star import customer_dimension, date_dimension, merchant_dimension
+from starloom.session import new_folder
+from starloom.sources.publish import publish, read_version
 
 
 def fraud_measures(prefix: str = "") -> list[Column]:
@@ -202,3 +204,26 @@ def distance_band_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFra
     """Fraud rate per band of the distance between holder home and merchant; rows
     with a latitude beyond 90 or a longitude beyond 180 degrees are left out."""
     return band_report(_kept(spark, tables_dir), valid_distance_km(), DISTANCE_BANDS_KM, "km_from", "km_below")
+
+
+def spend_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes transactions, customers, fraud and amount by year, merchant category
+    and holder state, with every subtotal.
+
+    The state is that of the customer dimension. Facts are first summed per
+    customer, so the eight groupings are made from that much smaller table.
+    """
+    kept = _kept(spark, tables_dir, reused=True)
+    homes = customer_dimension(kept).withColumnRenamed("state", "_home")
+    facts = lookup(kept, homes, {"cc_num": "cc_num"}, ["customer_id", "_home"])
+    by = ["year", "category", "state"]
+    part = facts.groupBy(F.year(EVENT_TIME).alias("year"), "category", F.col("_home").alias("state"),
+                         "customer_id").agg(*fraud_measures())
+    cube = part.cube(*by).agg(
+        *[(F.grouping(c) == 1).alias(a) for c, a in zip(by, ("all_years", "all_categories", "all_states"))],
+        F.sum("txn_count").alias("txn_count"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("fraud_count").alias("fraud_count"), F.sum("amt_sum").alias("amt_sum"))
+    table = cube.select("all_years", "all_categories", "all_states", *by, "txn_count", "customers", "fraud_count",
+                        total_amt())
+    written = publish(spark, out_dir or new_folder(spark, "spend_cube"), {"spend_cube": table})
+    return read_version(spark, written["spend_cube"])

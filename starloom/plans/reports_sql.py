@@ -98,3 +98,12 @@ DISTANCE_BAND_FRAUD_PROFILE_SQL = _band_sql(
     f"CASE WHEN abs(lat) <= 90 AND abs(merch_lat) <= 90 AND abs(long) <= 180 AND abs(merch_long) <= 180 "
     f"AND NOT isnan({_HAVERSINE}) THEN {_HAVERSINE} END", (25.0, 50.0, 100.0, 250.0, 500.0),
     "km_from", "km_below")
+
+SPEND_CUBE_SQL = f"""{_STAR},
+f AS (SELECT dd.year, dm.category, dc.state, ft.customer_id, ft.is_fraud, {_AMT} AS a
+      FROM ft LEFT JOIN (SELECT DISTINCT date_id, year FROM dd) dd USING (date_id)
+      JOIN dm USING (merchant_id) JOIN dc USING (customer_id))
+SELECT grouping(year) = 1 AS all_years, grouping(category) = 1 AS all_categories, grouping(state) = 1 AS all_states,
+       year, category, state, count(*) AS txn_count, count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE is_fraud = 1) AS fraud_count, coalesce(sum(a), 0.0) AS total_amt
+FROM f GROUP BY CUBE (year, category, state)"""

@@ -41,10 +41,8 @@ def spark_type_of(duck_type: str) -> str:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) if abs(v) < 1e15 else float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, datetime):
@@ -55,7 +53,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    """Sort key in which floats that differ in their last digits are mostly equal."""
+    short = [float(f"{round(x, 6):.12g}") if isinstance(x, float) else x for x in row]
+    return tuple((x is None, str(type(x)), str(x)) for x in short)
 
 
 def same_rows(spark_df, sql: str, tables_dir: str, rel_tol: float = 1e-9, check_types: bool = True) -> None:
