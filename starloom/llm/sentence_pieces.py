@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.word_table import gather
 from starloom.session import materialize
 
 #: Characters of a document, or of a part of one, that one step encodes.
@@ -44,12 +45,6 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
-def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs ``flat[start:start + length]`` one after the other."""
-    ends = np.cumsum(lengths)
-    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
-
-
 class Pieces:
     """The vocabulary of a model file and the best paths through it."""
 

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 from string import punctuation
 
 import numpy as np
@@ -30,13 +31,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.binary_files import read_files, write_records
-from starloom.llm.word_table import WordTable
+from starloom.llm.word_table import WordTable, gather
 from starloom.session import materialize
 
 MAGIC = int.from_bytes(b"TOKENIDS", "little")
 HEADER = 8
 #: Ids after which a block ends; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
+#: Control characters at which Python splits texts, though tokenizers keep them, and all other white space.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 def bits_for(vocabulary: int) -> int:
@@ -73,46 +77,54 @@ class WordEncoder:
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = all(whole(t) == sum(map(whole, t.split()), []) for t in (" One  two,\nthree's 4a b ", "a b", "É 's x"))
         self.marks_apart = whole("abc.,!") == whole("abc") + whole(".,!") and whole("É'$") == whole("É") + whole("'$")
+        self.caseless = whole("AbC") == whole("abc")
         vocabulary = self.tokenizer.get_vocab()
         self.bits = bits_for(max(vocabulary.values()) + 1)
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self.ends[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
-        self.table = WordTable()
-
-    def _learn(self, words: list[str]) -> None:
-        """Adds words. One that ends in punctuation is put together from its letters and its marks."""
-        apart = {w: (core, w[len(core):]) for w in words if self.marks_apart and not w.isalpha()
-                 and (core := w.rstrip(punctuation)).isalpha()}
-        self._encode([w for w in words if w not in apart])
-        if apart:
-            parts = list(chain.from_iterable(apart.values()))
-            self._encode([w for w in set(parts) if w not in self.table.known])
-            lengths = self.table.lengths(parts).reshape(-1, 2).sum(1)
-            self.table.learn(list(apart), lengths, self.table.encode(parts))
-
-    def _encode(self, words: list[str]) -> None:
+        self.words, self.parts = WordTable(self._spell_words), WordTable(self._spell_parts)
+
+    def _spell_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words are put together from their letters and the punctuation after them."""
+        parts = []
+        for word in words:
+            core = word.rstrip(punctuation) if self.marks_apart else ""
+            lower = core.lower()
+            if lower.isalpha():  # not so where a capital's lower case ends in a mark
+                parts += lower if self.caseless and core.isascii() else core, word[len(core):]
+            else:
+                parts += word, ""
+        ids, lengths = self.parts.encode(parts)
+        return ids, lengths.reshape(-1, 2).sum(1)
+
+    def _spell_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Runs of letters are encoded together and told apart by the word-end mark."""
-        plain = [w for w in words if w.isalpha()] if self.ends.any() else []
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
+        plain = np.fromiter(map(str.isalpha, parts), bool, len(parts)) & self.ends.any()
+        letters = " ".join(compress(parts, plain))
+        ids = np.array(self.tokenizer.encode_batch_fast([letters], add_special_tokens=False)[0].ids, np.int64)
         stops = np.flatnonzero(self.ends[ids]) + 1
-        if len(stops) != len(plain):  # a letter that is lower-cased to more than letters
-            plain, ids, stops = [], ids[:0], stops[:0]
-        rest = [w for w in words if not w.isalpha()] if plain else words
-        each = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-        self.table.learn(plain + rest, np.array([*np.diff(stops, prepend=0), *map(len, each)], np.int64),
-                         np.array([*ids, *chain.from_iterable(each)], np.int64))
-
-    def prepare(self, texts: list[str]) -> None:
-        """Learns the words of ``texts``; call it before ``encode``."""
-        if self.by_word and (new := self.table.missing(chain.from_iterable(map(str.split, texts)))):
-            self._learn(new)
-
-    def encode(self, text: str) -> np.ndarray:
-        if self.by_word:
-            return self.table.encode(text.split())
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        if len(stops) != plain.sum():  # a letter that is lower-cased to more than letters
+            plain[:], ids, stops = False, ids[:0], stops[:0]
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(list(compress(parts, ~plain)), add_special_tokens=False)]
+        lengths = np.zeros(len(parts), np.int64)
+        lengths[plain], lengths[~plain] = np.diff(stops, prepend=0), [len(e) for e in each]
+        flat = np.concatenate([ids, np.fromiter(chain.from_iterable(each), np.int64)])
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        starts = np.zeros(len(parts), np.int64)
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        return gather(flat, starts, lengths), lengths
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in turn, and how many each has."""
+        if not self.by_word:
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(each), np.uint32), np.array([len(e) for e in each], np.int64)
+        split = [SPACES.split(t) if any(c in t for c in SEPARATORS) else t.split() for t in texts]
+        ids, lengths = self.words.encode(list(chain.from_iterable(split)))
+        upto = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, split)])]
+        return ids, np.diff(upto)
 
 
 @lru_cache(maxsize=2)
@@ -120,10 +132,10 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def block(part: int, place: int, bits: int, docs: list[int], ids: list[np.ndarray]) -> bytes:
-    offsets = np.cumsum([0, *map(len, ids)], dtype="<u8")
+def block(part: int, place: int, bits: int, docs: list[int], lengths: np.ndarray, ids: np.ndarray) -> bytes:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("<u8")
     header = np.array([MAGIC, part, place, bits, len(docs), offsets[-1], 0, 0], "<u8")
-    return b"".join([header.tobytes(), np.array(docs, "<i8").tobytes(), offsets.tobytes(), pack(np.concatenate(ids), bits)])
+    return b"".join([header.tobytes(), np.array(docs, "<i8").tobytes(), offsets.tobytes(), pack(ids, bits)])
 
 
 def blocks(content: memoryview) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, memoryview]]:
@@ -156,18 +168,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> str:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             names = batch.column(0).to_pylist()
             for at in range(0, len(texts), 1000):
-                encoder.prepare(texts[at:at + 1000])
-                held, ids, size = [], [], 0
-                for name, text in zip(names[at:at + 1000], texts[at:at + 1000]):
-                    held.append(name)
-                    ids.append(np.append(encoder.encode(text), np.uint32(end_id)))
-                    size += len(ids[-1])
-                    if size >= BLOCK_IDS:
-                        yield pa.record_batch({"value": [block(part, place, encoder.bits, held, ids)]})
-                        held, ids, size, place = [], [], 0, place + 1
-                if held:
-                    yield pa.record_batch({"value": [block(part, place, encoder.bits, held, ids)]})
-                    place += 1
+                docs = names[at:at + 1000]
+                ids, lengths = encoder.encode(texts[at:at + 1000])
+                ids, upto = np.insert(ids, np.cumsum(lengths), end_id), np.cumsum(lengths + 1)
+                first = done = 0
+                while first < len(docs):
+                    last = min(int(np.searchsorted(upto, done + BLOCK_IDS)) + 1, len(docs))
+                    data = block(part, place, encoder.bits, docs[first:last], lengths[first:last] + 1, ids[done:upto[last - 1]])
+                    yield pa.record_batch({"value": [data]})
+                    first, done, place = last, int(upto[last - 1]), place + 1
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id")
     ordered = docs.select(key, "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

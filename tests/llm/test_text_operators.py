@@ -86,6 +86,18 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.token_file_index(spark, token_files.write_token_files(empty, path, 1)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+def test_words_are_encoded_as_in_whole_texts(name):
+    # Made-up texts with rare white space, marks and letters whose case changes their length.
+    texts = ["", " ", "İstanbul, İ!", "ΑΣ ΣΑΣ. Σ", "ǅ ﬁ ß ẞ.", "don't DON'T' 're", "a1b2 --x-- x'", "áb̀. Å", "日本語 です。",
+             "x\x1cy\x85z\u3000q\x1f", "abc\0d e\u200bf", "Same same SAME same!! same??"]
+    encoder = token_files.WordEncoder(tokenizer(name))
+    for _ in range(2):  # unknown words, then known ones
+        ids, lengths = encoder.encode(texts)
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [list(part) for part in np.split(ids, np.cumsum(lengths)[:-1])] == want
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_are_read_from_any_place(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)
