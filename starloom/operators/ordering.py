@@ -148,5 +148,5 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], ou
     # One row per written file: bounded by the number of sort partitions.
     pos = back.join(F.broadcast(files), "_file").withColumn("_pos", F.col("_offset") + F.col("_row"))
     starts = pos.groupBy(*group).agg(F.min("_pos").alias("_start"))
-    return (pos.join(starts, list(group)).withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int"))
+    return (pos.join(starts, list(group)).withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("long"))
             .drop("_file", "_row", "_offset", "_pos", "_start"))

@@ -96,7 +96,7 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     counts = as_text_pairs(df, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
     return rank_within(counts, ["column_name"], [F.desc("count"), F.col("value")], "rank").select(
-        "column_name", "value", "count", "rank")
+        "column_name", "value", "count", F.col("rank").cast("int"))
 
 
 def key_uniqueness(df: DataFrame, keys: dict[str, Sequence[str]]) -> DataFrame:

@@ -173,7 +173,8 @@ def card_velocity_bursts(spark: SparkSession, tables_dir: str, window_seconds: i
                          min_count: int = 5) -> DataFrame:
     """Kept transactions preceded, within an hour on the same card, by enough
     others that the card makes ``min_count`` or more transactions in that hour."""
-    kept = kept_rows(load_feed(spark, tables_dir))
+    kept = kept_rows(load_feed(spark, tables_dir)).select("trans_num", "cc_num", EVENT_TIME, ORD)
+    kept = materialize(kept, "card_times")  # read for every kind of point and for the result
     counted = count_within(kept, ["cc_num"], EVENT_TIME, ORD, window_seconds, "txn_in_window")
     return counted.where(F.col("txn_in_window") >= min_count).select(
         "trans_num", "cc_num", EVENT_TIME, "txn_in_window")
