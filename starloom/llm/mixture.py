@@ -4,13 +4,13 @@ Documents are first summed by membership pattern (the set of sources they
 belong to). Words flow from patterns to the quotas of their sources; every
 further repetition of a pattern costs more than the one before, so the solver
 repeats text only where a quota cannot be met otherwise. The flow fixes how
-often each pattern is used in full and what fraction comes once more; a seeded
-order picks the documents of that fraction.
+often each pattern is used in full and what fraction comes once more. Seeded
+orders pick the documents of that fraction: each is cut where the next documents
+would exceed what is missing, and what is still missing then comes from a new
+order of the documents that are small enough, until none is.
 
-Only sums leave the executors: one row per pattern, the seeded order's
-threshold, and at most ``PER_SIZE`` documents per pattern and power of two of
-size, which fill the last gap to a quota. Patterns are expected to number in
-the thousands at most, whatever the number of documents.
+Only sums leave the executors: a row per pattern and cut. Patterns are expected
+to number in the thousands at most, whatever the number of documents.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from starloom.session import materialize
 
-#: Candidates per pattern and power of two of size that may fill the last gap.
-PER_SIZE = 4
-#: Steps of the seeded order at which the share of a pattern can be cut.
-STEPS = 4096
+#: Places where a seeded order can be cut, for every doubling of the documents before the cut.
+STEPS = 256
+
+CUTS = "array<struct<number: int, largest: long, below: long>>"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -100,64 +100,63 @@ def route(supply: Mapping[tuple, int], quotas: Mapping[str | None, float], max_c
     return {p: sum(room[e ^ 1] for e in out[0] if to[e] == node["p", p]) for p in patterns}
 
 
-def plan_mixture(sized: DataFrame, quotas: Mapping[str | None, float], max_copies: int) -> tuple[DataFrame, DataFrame]:
+def plan_mixture(sized: DataFrame, quotas: Mapping[str | None, float], max_copies: int) -> DataFrame:
     """Decides how often documents are taken.
 
     ``sized`` has ``pattern`` (array of sources), ``pick`` (from ``seeded``) and
-    ``size``. Returns a row per pattern (full copies, and the step of the seeded
-    order below which one more copy is taken) and the few single documents taken
-    once more to close the gap.
+    ``size``. Returns a row per pattern: full copies, and the cuts that take
+    documents once more.
     """
     spark = sized.sparkSession
     supply = {tuple(r["pattern"]): r["size"]
               for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     flow = route(supply, quotas, max_copies)
     copies = {p: min(max_copies, flow[p] // n) if n else 0 for p, n in supply.items()}
-    rest = {p: flow[p] - copies[p] * n for p, n in supply.items()}
-    schema = "pattern array<string>, copies long, rest long"
-    needs = spark.createDataFrame([(list(p), copies[p], rest[p]) for p in supply], schema)
-
-    step = _step(F.col("pick"))
-    upto = Window.partitionBy("pattern").orderBy("step")
-    cuts = (sized.groupBy("pattern", step.alias("step")).agg(F.sum("size").alias("size"))
-            .withColumn("upto", F.sum("size").over(upto))
-            .join(F.broadcast(needs), "pattern").where(F.col("upto") <= F.col("rest"))
-            .groupBy("pattern").agg(F.max("step").alias("step"), F.max("upto").alias("got")))
-    got = {tuple(r["pattern"]): (r["step"] + 1, r["got"]) for r in cuts.collect()}
-    plan = spark.createDataFrame([(list(p), copies[p], got.get(p, (0, 0))[0]) for p in supply],
-                                 "pattern array<string>, copies long, below long")
-
-    # Candidates beyond the cut, a few of each size, largest first into the gap.
-    ranked = Window.partitionBy("pattern", "scale").orderBy("pick")
-    spare = (sized.join(F.broadcast(plan), "pattern").where((step >= F.col("below")) & (F.col("size") > 0))
-             .withColumn("scale", F.floor(F.log2("size"))).withColumn("n", F.row_number().over(ranked))
-             .where(F.col("n") <= PER_SIZE).select("pattern", "pick", "size").collect())
-    gap, extra = {p: rest[p] - got.get(p, (0, 0))[1] for p in supply}, []
-    for r in sorted(spare, key=lambda r: (-r["size"], r["pick"])):
-        if r["size"] <= gap[p := tuple(r["pattern"])]:
-            gap[p] -= r["size"]
-            extra.append((r["pattern"], r["pick"]))
-    return plan, spark.createDataFrame(extra, "pattern array<string>, pick long").distinct()
-
-
-def _step(pick: Column) -> Column:
-    return F.pmod(pick, F.lit(STEPS))
+    gap = {p: flow[p] - copies[p] * n for p, n in supply.items()}
+    cuts, largest, number = {p: [] for p in supply}, dict(gap), 0
+    upto, fits = Window.partitionBy("pattern").orderBy("step"), F.col("upto") <= F.col("gap")
+    while largest := {p: n for p, n in largest.items() if n > 0}:
+        needs = spark.createDataFrame([(list(p), gap[p], n, cuts[p]) for p, n in largest.items()],
+                                      f"pattern array<string>, gap long, largest long, cuts {CUTS}")
+        left = (sized.where("size > 0").join(F.broadcast(needs), "pattern")
+                .where((F.col("size") <= F.col("largest")) & ~_taken(F.col("cuts"), F.col("pick"), F.col("size"))))
+        found = (left.groupBy("pattern", "gap", _step(F.col("pick"), F.lit(number)).alias("step"))
+                 .agg(F.sum("size").alias("size")).withColumn("upto", F.sum("size").over(upto))
+                 .groupBy("pattern").agg(F.max(F.when(fits, F.col("step"))).alias("step"), F.max(F.when(fits, F.col("upto"))).alias("got")))
+        tried, largest = largest, {}
+        for r in found.collect():  # patterns without documents small enough are done
+            p = tuple(r["pattern"])
+            if r["got"] is None:  # the first step alone is too much
+                largest[p] = tried[p] // 2
+            else:
+                cuts[p].append((number, tried[p], r["step"] + 1))
+                gap[p] -= r["got"]
+                largest[p] = gap[p]
+        number += 1
+    return spark.createDataFrame([(list(p), copies[p], cuts[p]) for p in supply], f"pattern array<string>, copies long, cuts {CUTS}")
+
+
+def _step(pick: Column, number: Column) -> Column:
+    """A document's step in the order of a cut. Steps grow with the order, so early and late cuts are equally fine."""
+    return F.floor(STEPS * F.log2(F.shiftrightunsigned(F.xxhash64(pick, number), 11) + 1))
+
+
+def _taken(cuts: Column, pick: Column, size: Column) -> Column:
+    return F.exists(cuts, lambda c: (size <= c["largest"]) & (_step(pick, c["number"]) < c["below"]))
 
 
 def seeded(doc_id: Column, seed: int) -> Column:
-    """A document's place in the seeded order."""
+    """What a document's places in the seeded orders are made from."""
     return F.xxhash64(doc_id, F.lit(seed))
 
 
-def mix(docs: DataFrame, pattern: Column, pick: Column, plan: DataFrame, extra: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, pattern: Column, pick: Column, size: Column, plan: DataFrame) -> DataFrame:
     """``docs`` with ``copies``: how often the mixture uses each document."""
-    once_more = extra.withColumn("_extra", F.lit(1))
-    return (docs.withColumns({"pattern": pattern, "pick": pick})
-            .join(F.broadcast(plan.withColumnRenamed("copies", "_full")), "pattern", "left")
-            .join(F.broadcast(once_more), ["pattern", "pick"], "left")
-            .withColumn("copies", F.coalesce("_full", F.lit(0))
-                        + ((_step(F.col("pick")) < F.col("below")) | F.col("_extra").isNotNull()).cast("long"))
-            .drop("pattern", "pick", "_full", "below", "_extra"))
+    once_more = _taken(F.col("_cuts"), F.col("_pick"), F.col("_size"))
+    return (docs.withColumns({"pattern": pattern, "_pick": pick, "_size": size})
+            .join(F.broadcast(plan.withColumnsRenamed({"copies": "_full", "cuts": "_cuts"})), "pattern", "left")
+            .withColumn("copies", F.coalesce("_full", F.lit(0)) + F.coalesce(once_more, F.lit(False)).cast("long"))
+            .drop("pattern", "_pick", "_size", "_full", "_cuts"))
 
 
 def source_quotas(sized: DataFrame, share: float, cap: float, weights: tuple[int, ...]) -> tuple[dict, dict]:
@@ -170,7 +169,7 @@ def source_quotas(sized: DataFrame, share: float, cap: float, weights: tuple[int
 
 
 def sized_documents(docs: DataFrame, seed: int) -> DataFrame:
-    """The narrow table the plan is made from: pattern, place in the seeded order and size."""
+    """The narrow table the plan is made from: pattern, seed of its places in the orders, and size."""
     return materialize(docs.select("doc_id", F.array("source").alias("pattern"),
                                    seeded(F.col("doc_id"), seed).alias("pick"), word_count(F.col("text")).alias("size")),
                        "mixture_sizes")
@@ -186,8 +185,8 @@ def mix_documents(docs: DataFrame, share: float = 1.5, cap: float = 2.0, weights
     """
     sized = sized_documents(docs, seed)
     _, targets = source_quotas(sized, share, cap, weights)
-    plan, extra = plan_mixture(sized, targets, int(cap))
-    return mix(docs, F.array("source"), seeded(F.col("doc_id"), seed), plan, extra)
+    plan = plan_mixture(sized, targets, int(cap))
+    return mix(docs, F.array("source"), seeded(F.col("doc_id"), seed), word_count(F.col("text")), plan)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,9 +194,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed, cap = 17, 2.0
     sized = sized_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), seed)
     sizes, targets = source_quotas(sized, 1.5, cap, (5, 2, 1))
-    plan, extra = plan_mixture(sized, targets, int(cap))
+    plan = plan_mixture(sized, targets, int(cap))
     quotas = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes],
                                    "source string, source_size long, target double")
-    mixed = mix(sized.withColumn("source", F.element_at("pattern", 1)), F.col("pattern"), F.col("pick"), plan, extra)
+    mixed = mix(sized.withColumn("source", F.element_at("pattern", 1)), F.col("pattern"), F.col("pick"), F.col("size"), plan)
     return (mixed.join(F.broadcast(quotas), mixed["source"].eqNullSafe(quotas["source"]))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))

@@ -178,6 +178,15 @@ def test_mixture_meets_targets(spark, docs, empty):
     assert mixture.mix_documents(docs).count() == docs.count() and mixture.mix_documents(empty).count() == 0
 
 
+def test_long_documents_do_not_keep_a_mixture_from_its_target(spark):
+    """Documents longer than what is missing are passed over; short ones make it up, however many it takes."""
+    made = spark.createDataFrame([(i, "w " * (10_000 if i < 20 else 1 + i % 90), "en", "a", 0) for i in range(3000)], SCHEMA)
+    size = sum(len(r["text"].split()) for r in made.collect())
+    for seed in range(4):
+        taken = sum(len(r["text"].split()) * r["copies"] for r in mixture.mix_documents(made, share=1.02, seed=seed).collect())
+        assert abs(taken - 1.02 * size) <= 5
+
+
 def test_character_model_is_a_distribution(spark):
     """Over all characters a context's probabilities sum to one, and a plain table gives the same top-order counts."""
     docs = spark.createDataFrame([("abracadabra abracad", True), ("abba", True), ("zzz", False), (None, True)], "text string, trusted boolean")
