@@ -67,3 +67,16 @@ def test_nearest_vectors_are_found(spark):
     assert found.keys() == want.keys()
     assert np.mean([len(set(found[q]) & set(want[q])) / 20 for q in want]) >= 0.9
     assert found[100] == want[100]
+
+
+def test_nearest_vectors_are_found_where_a_short_walk_misses_them(spark, monkeypatch):
+    """A walk that starts too narrow for its table, as any fixed one is for some table, goes on until it finds enough."""
+    monkeypatch.setattr(neighbour_graph, "WIDTH", 2)
+    monkeypatch.setattr(neighbour_graph, "DEGREE", 6)
+    x = np.random.default_rng(4).normal(size=(3000, 32)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbour_graph.nearest(rows, F.col("vec_id") % 20 == 0, 20).collect()}
+    exact = x.astype(float) @ x.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    assert np.mean([(q, i) in found for q in range(0, 3000, 20) for i in np.argsort(-exact[q])[:20]]) >= 0.9
