@@ -48,7 +48,7 @@ def terms(text: str | None) -> set[str]:
 def patterns(text: str | None) -> list[bool]:
     """Voters that look at form: repeated exclamation marks, and mostly capitals."""
     text = text or ""
-    return ["!!" in text, len(text) > 20 and sum(map(str.isupper, text[:2000:7])) > 0.5 * len(text[:2000:7])]
+    return ["!!" in text, len(text) > 20 and sum(map(str.isupper, text)) > 0.5 * len(text)]
 
 
 class LabelModel(NamedTuple):

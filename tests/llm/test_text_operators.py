@@ -201,6 +201,11 @@ def test_character_model_is_a_distribution(spark):
     assert sum(known) + np.exp(logp[code("braz")]) == pytest.approx(1.0)
 
 
+def test_shouting_counts_wherever_it_stands():
+    assert toxicity.patterns("calm words " * 200 + "LOUD " * 2000) == [False, True]
+    assert toxicity.patterns("LOUD " * 400 + "calm words " * 2000) == [False, False]
+
+
 def test_quality_and_toxicity_learn_from_labels(spark, docs, empty):
     """Made-up corpus: odd documents are symbol noise or hold an insult."""
     rng = np.random.default_rng(1)
