@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import language_model, mixture, sentence_pieces, simhash, toxicity
@@ -37,16 +37,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group within three bits of SimHash: that with the smallest doc_id.
-
-    Of rows that share this doc_id the one with the smallest text stays; a group
-    without any doc_id is kept as it is.
-    """
-    first = simhash.near_duplicate_groups(docs).where(F.col("doc_id").isNotNull() & (F.col("doc_id") == F.col("component_id")))
-    named = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
-    same = Window.partitionBy("doc_id").orderBy("text")
-    one = named.withColumn("_n", F.row_number().over(same)).where("_n = 1")
-    return one.unionByName(docs.where("doc_id is null").withColumn("_n", F.lit(1))).select(docs.columns)
+    """One row of every group within three bits of SimHash: that with the smallest doc_id, or any if none has one."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from starloom.llm import language_model, mixture, order_minhash, sentence_pieces, simhash, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,6 +52,15 @@ def test_simhash_groups_equal_brute_force(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_every_near_duplicate_group_keeps_one_row(spark):
+    """Also groups whose rows have no doc_id, or share one with another text."""
+    rows = [(1, "one two three four"), (1, "red green blue grey"), (2, "red green blue grey"), (None, "one two three four"),
+            (None, "sun moon star sky"), (None, "sun moon star sky")]
+    made = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], SCHEMA)
+    kept = sorted((r["text"], r["doc_id"]) for r in corpus_pipeline.drop_near_duplicates(spark, made, "").collect())
+    assert kept == [("one two three four", 1), ("red green blue grey", 1), ("sun moon star sky", None)]
+
+
 def test_trie_join_loses_no_link(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
