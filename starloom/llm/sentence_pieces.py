@@ -1,62 +1,56 @@
-"""SentencePiece encoding and decoding by a max-plus scan.
-
-A text's encoding is the path of pieces with the highest total score. Pieces
-never reach past the start of a word, so every distinct word of a batch is solved
-once, all words side by side. A document longer than ``CHUNK`` characters is split at fixed
-places, also within words. A chunk is a matrix: from how many of its first
-characters a piece of the chunk before has taken, to how many characters past
-its end its own last piece takes, with the best score in between. Multiplying
-these matrices with maximum for sum and sum for product gives the best state at
-every cut, whatever the order in which chunks were worked on; then every chunk
-finds its own pieces, independently.
-
-Scores are those of the model file, read as a unigram model's.
+"""SentencePiece encoding and decoding of documents of any length, by a max-plus scan.
+
+Encodes with byte-pair models exactly as the model does. Documents of up to
+``CHUNK`` characters are one chunk. Longer ones are cut at fixed places, also
+within words, and their chunks are encoded side by side.
+
+What a cut needs to know is which piece lies across it or ends at it: its state. A
+row of pieces is the model's encoding if every two neighbours are themselves the
+encoding of their joined text. Such neighbours score 0 and all others minus
+infinity. That makes a chunk a matrix, from the state at its start to the state at
+its end. Multiplying matrices with maximum for sum and sum for product is
+associative: a block's matrices are multiplied first, then those of the blocks,
+which gives the states between blocks, then those within. With its two states known, every
+chunk spells its own pieces. Only the words at its ends take part in this; words
+that lie within a chunk never depend on others.
 """
 
 from __future__ import annotations
 
 import os
-import re
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.word_table import gather
+from starloom.llm.text_batches import text_slices
 from starloom.session import materialize
 
 #: Characters of a document, or of a part of one, that one step encodes.
 CHUNK = 32_768
+#: Chunks whose matrices one task multiplies.
+BLOCK = 256
 SPACE = "▁"
-WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: By how much an unknown character scores below the worst piece.
-UNKNOWN_PENALTY = 10.0
 NEVER = -np.inf
-#: Characters encoded at once, and the longest word that is solved side by side with others.
-AT_ONCE, WORD = 2_000_000, 48
-#: Odd factor of the polynomial hash (modulo 2**64) that stands for a run of characters.
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def characters(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 class Pieces:
-    """The vocabulary of a model file and the best paths through it."""
+    """The vocabulary of a model file and the rules of its encoding."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.model = m = SentencePieceProcessor(model_file=path)
+        if m.normalize("a") != SPACE + "a" or m.normalize(" a  b ") != f"{SPACE * 2}a{SPACE * 2}b{SPACE}":
+            raise ValueError("only models that put a space before the text and keep all others are supported")
         ids = range(m.get_piece_size())
         normal = [i for i in ids if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         self.score = {m.id_to_piece(i): (m.get_score(i), i) for i in normal}
         self.longest = max(map(len, self.score))
-        self.unknown = min(s for s, _ in self.score.values()) - UNKNOWN_PENALTY
         self.byte = {int(m.id_to_piece(i)[3:5], 16): i for i in ids if m.is_byte(i)}
         self.text = [b""] * len(ids)
         for piece, (_, i) in self.score.items():
@@ -64,209 +58,110 @@ class Pieces:
         for value, i in self.byte.items():
             self.text[i] = bytes([value])
         self.text[m.unk_id()] = " ⁇ ".encode()
-        self.prefix = m.normalize("a") == SPACE + "a"
-        codes = np.array([self._hash(piece) for piece in self.score], np.uint64)
-        order = np.argsort(codes)
-        self.hashes = codes[order]
-        self.hash_score, self.hash_id = np.array(list(self.score.values())).reshape(-1, 2)[order].T
-        self.seen = np.zeros(1 << 20, bool)  # most runs of characters are no piece, which this tells at once
-        self.seen[self.hashes >> np.uint64(44)] = True
-
-    @staticmethod
-    def _hash(piece: str) -> int:
-        h = 0
-        for c in characters(piece).tolist():
-            h = (h * int(FACTOR) + c + 1) % (1 << 64)
-        return h
-
-    def paths(self, text: str, starts: int) -> tuple[list[float], list[int]]:
-        """Best score up to every position of ``text``, and where the last piece of that path begins.
+        self.neighbours = lru_cache(maxsize=1 << 16)(lambda a, b: self.merged(a + b) == [x for x in (a, b) if x])
 
-        Pieces begin before ``starts`` but may end after it.
-        """
-        best, back, get, n = [0.0] + [NEVER] * len(text), [0] * (len(text) + 1), self.score.get, len(text)
-        for i in range(starts):
-            so_far = best[i]
-            if so_far == NEVER:
-                continue
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = get(text[i:j])
-                if found is None:
-                    if j > i + 1:
-                        continue
-                    found = (self.unknown,)
-                if so_far + found[0] > best[j]:  # on a tie the longer piece stays
-                    best[j], back[j] = so_far + found[0], i
-        return best, back
-
-    def ids(self, text: str, back: list[int], end: int) -> list[int]:
-        """The pieces of the path that ends at ``end``; unknown characters become bytes."""
-        out = []
-        while end:
-            piece, end = text[back[end]:end], back[end]
-            if piece in self.score:
-                out.append(self.score[piece][1])
-            elif self.byte:
-                out += [self.byte[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
-            else:
-                out.append(self.model.unk_id())
-        return out[::-1]
-
-    def run(self, text: str, starts: int | None = None, end: int | None = None) -> list[int]:
-        return self.ids(text, self.paths(text, len(text) if starts is None else starts)[1], len(text) if end is None else end)
-
-    def solve(self, codes: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``paths`` for many words at once: all their ids in turn, and how many each has.
-
-        Words are runs of ``codes``, longest first. An unknown character stands as minus its code.
-        """
-        top, n = int(length[0]), len(length)
-        best, piece = np.full((top + 1, n), NEVER), np.zeros((top + 1, n), np.int32)
-        back = np.zeros((top + 1, n), np.uint8)
-        best[0] = 0
-        reach = np.searchsorted(-length, -np.arange(top + 2), "right")  # words of at least so many characters
-        for i in range(top):
-            h = np.zeros(reach[i + 1], np.uint64)
-            for size in range(1, min(self.longest, top - i) + 1):
-                m = reach[i + size]
-                c = codes[start[:m] + (i + size - 1)]
-                h = h[:m] * FACTOR + (c + np.uint64(1))
-                at = np.flatnonzero(self.seen[h >> np.uint64(44)])
-                slot = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)
-                hit = self.hashes[slot] == h[at]
-                at, slot = at[hit], slot[hit]
-                score, ids = self.hash_score[slot], self.hash_id[slot]
-                if size == 1:
-                    known, score_, ids_ = at, score, ids
-                    at, score, ids = np.arange(m), np.full(m, self.unknown), -c.astype(np.int64)
-                    score[known], ids[known] = score_, ids_
-                total = best[i, at] + score
-                better = total > best[i + size, at]
-                at = at[better]
-                best[i + size, at], piece[i + size, at], back[i + size, at] = total[better], ids[better], size
-        at, word, steps = length.astype(np.int64), np.arange(n), []
-        while len(word):
-            steps.append((word, piece[at, word]))
-            at = at - back[at, word]
-            word, at = word[at > 0], at[at > 0]
-        counts = np.bincount(np.concatenate([w for w, _ in steps]), minlength=n)
-        out, ends = np.zeros(counts.sum(), np.int64), np.cumsum(counts)
-        for k, (w, ids) in enumerate(steps):
-            out[ends[w] - 1 - k] = ids
-        return out, counts
-
-    def _spell(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replaces unknown characters by their bytes."""
-        unknown = ids < 0
-        if not unknown.any():
-            return ids, counts
-        codes, which = np.unique(-ids[unknown], return_inverse=True)
-        spelled = [[self.byte[b] for b in chr(c).encode("utf-8", "surrogatepass")] if self.byte else [self.model.unk_id()]
-                   for c in codes.tolist()]
-        flat, sizes = np.concatenate([ids, *spelled]), np.array([len(x) for x in spelled])
-        start, length = np.arange(len(ids)), np.ones(len(ids), np.int64)
-        start[unknown], length[unknown] = (len(ids) + np.cumsum(sizes) - sizes)[which], sizes[which]
-        upto = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(counts)])]
-        return gather(flat, start, length), np.diff(upto)
-
-    def words(self, text: str, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of normalized text whose parts begin at ``cuts``, and how many ids each part has."""
-        if not text:
-            return np.zeros(0, np.int64), np.zeros(len(cuts), np.int64)
-        codes = characters(text).astype(np.uint64)
-        space = codes == ord(SPACE)
-        begins = space & ~np.concatenate([[False], space[:-1]])
-        begins[cuts[cuts < len(codes)]] = True
-        start = np.flatnonzero(begins)
-        length = np.diff(start, append=len(codes))
-        # Hash of every word from a running sum; the factor is odd and so has an inverse.
-        power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), FACTOR)]), dtype=np.uint64)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((codes + np.uint64(1)) * power[:-1], dtype=np.uint64)])
-        # Equal words give equal sums once moved to the end of the text.
-        hashes = (sums[start + length] - sums[start]) * power[len(codes) - start]
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        order = np.argsort(-length[first], kind="stable")
-        first, place = first[order], np.argsort(order)
-        long = int(np.searchsorted(-length[first], -WORD, "left"))
-        apart = [self.run(text[start[i]:start[i] + length[i]]) for i in first[:long]]
-        ids, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if long < len(first):
-            ids, counts = self._spell(*self.solve(codes, start[first[long:]], length[first[long:]]))
-        ids = np.concatenate([np.array([i for a in apart for i in a], np.int64), ids])
-        counts = np.concatenate([np.array([len(a) for a in apart], np.int64), counts])
-        ends = np.cumsum(counts)
-        word = place[which]
-        upto = np.concatenate([[0], np.cumsum(counts[word])])[np.searchsorted(start, np.append(cuts, len(codes)))]
-        return gather(ids, (ends - counts)[word], counts[word]), np.diff(upto)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in turn, and how many each has. An empty text has none."""
-        out, at = [], 0
-        texts = [self.model.normalize(t) if t else "" for t in texts]
-        ends = np.cumsum([len(t) for t in texts])
-        while at < len(texts):
-            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + AT_ONCE, "right")))
-            cuts = np.cumsum([0, *(len(t) for t in texts[at:stop - 1])])
-            out.append(self.words("".join(texts[at:stop]), cuts))
-            at = stop
-        return tuple(np.concatenate(x) if out else np.zeros(0, np.int64) for x in (zip(*out) if out else ((), ())))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids."""
-        text = b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text[:1] == " " else text
-
-    def split(self, chunk: str, ahead: str) -> tuple[str, list[str], str, int]:
-        """First word, whole words between, and last word of a chunk, the last one continued into
-        the text ahead, with its length inside the chunk. A chunk within one word has only a last one."""
-        words = WORDS.findall(chunk)
-        last = WORDS.match(words[-1] + ahead)[0]
-        return (words[0] if len(words) > 1 else ""), words[1:-1], last, len(words[-1])
-
-    def transfer(self, chunk: str, ahead: str) -> np.ndarray:
-        """Best score from each number of characters already taken to each number taken beyond the end."""
-        first, between, last, inside = self.split(chunk, ahead)
-        k = self.longest
-        out = np.full((k, k), NEVER)
-
-        def exits(text: str, n: int) -> list[float]:
-            return (self.paths(text, n)[0][n:n + k] + [NEVER] * k)[:k]
-
-        if first:
-            # What lies between is the same for every path and can be left out of the comparison.
-            rest = np.array(exits(last, inside))
-            for taken in range(min(k, len(first) + 1)):
-                out[taken] = self.paths(first[taken:], len(first) - taken)[0][-1] + rest
-        else:
-            for taken in range(min(k, inside + 1)):
-                out[taken] = exits(last[taken:], inside - taken)
+        return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text: of all neighbours that form a piece, the best are joined first."""
+        parts = list(text)
+        while len(parts) > 1:
+            best, at = max((self.score.get(a + b, (NEVER,))[0], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if best == NEVER:
+                break
+            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        return parts
+
+    def covering(self, text: str, cut: int) -> list[tuple[int, int]]:
+        """All pieces, as start and end, that hold the last character before a cut. These are its states."""
+        return [(a, b) for a in range(max(0, cut - self.longest), cut) for b in range(cut, min(len(text), a + self.longest) + 1)
+                if b == a + 1 or text[a:b] in self.score] or [(0, 0)]
+
+    def spread(self, text: str, begun: dict[tuple[int, int], int], stop: int) -> dict[int, dict[int, tuple[int, int]]]:
+        """Pieces that can follow those ``begun``, by end and start, up to the first that end at ``stop`` or later.
+
+        Each has the set of the begun ones that lead to it, as bits, and the start of the piece before it.
+        """
+        found: dict[int, dict[int, tuple[int, int]]] = defaultdict(dict)
+        for (a, b), origin in begun.items():
+            found[b][a] = origin, -1
+        for at in range(min(b for _, b in begun), stop):
+            for end in range(at + 1, min(len(text), at + self.longest) + 1) if at in found else ():
+                piece, origins, before = text[at:end], 0, -1
+                if end == at + 1 or piece in self.score:
+                    for start, (origin, _) in found[at].items():
+                        if self.neighbours(text[start:at], piece):
+                            origins, before = origins | origin, start
+                if origins:
+                    found[end][at] = origins, before
+        return found
+
+    def spell(self, text: str, begun: tuple[int, int], last: tuple[int, int] | int) -> list[int]:
+        """Ids of the pieces after ``begun`` up to the piece ``last``, or up to the piece that ends there."""
+        found = self.spread(text, {begun: 1}, last if isinstance(last, int) else last[1])
+        start, end = last if isinstance(last, tuple) else (next(iter(found[last])), last)
+        out: list[int] = []
+        while (start, end) != begun:
+            piece = text[start:end]
+            ids = [self.score[piece][1]] if piece in self.score else [self.byte[x] for x in piece.encode("utf-8", "surrogatepass")] \
+                if self.byte else [self.model.unk_id()]
+            out = ids + out
+            start, end = found[end][start][1], start
         return out
 
-    def between(self, chunk: str, ahead: str, taken: int, beyond: int) -> np.ndarray:
+    @staticmethod
+    def words(text: str, first: int, last: int) -> tuple[int, int] | None:
+        """Where the first and the last word begin that begin between two cuts."""
+        begins = lambda i: text[i] == SPACE and (i == 0 or text[i - 1] != SPACE)
+        start = next((i for i in range(first, last) if begins(i)), None)
+        return None if start is None else (start, next(i for i in range(last - 1, first - 1, -1) if begins(i)))
+
+    def transfer(self, behind: str, chunk: str, ahead: str) -> np.ndarray:
+        """Per state at the chunk's start and at its end: 0 if pieces lead from one to the other, else minus infinity."""
+        text, first, last = behind + chunk + ahead, len(behind), len(behind + chunk)
+        entries, exits = self.covering(text, first), self.covering(text, last)
+        bits, words = {e: 1 << i for i, e in enumerate(entries)}, self.words(text, first, last)
+        if words:
+            into = self.spread(text[:words[0]], bits, words[0])[words[0]].values()
+            into = reduce(int.__or__, (origins for origins, _ in into), 0)
+            out = self.spread(text, {(words[1], words[1]): 1}, last)
+            reached = [into if a in out[b] else 0 for a, b in exits]
+        else:
+            out = self.spread(text, bits, last)
+            reached = [out[b].get(a, (0, 0))[0] for a, b in exits]
+        return np.array([[0.0 if r >> i & 1 else NEVER for r in reached] for i in range(len(entries))], np.float32)
+
+    def between(self, behind: str, chunk: str, ahead: str, entry: int, leave: int) -> list[int]:
         """Ids of the pieces that begin in a chunk, given the states at its ends."""
-        first, words, last, inside = self.split(chunk, ahead)
-        if first:
-            return np.concatenate([self.run(first[taken:]), self.words("".join(words), np.zeros(1, np.int64))[0],
-                                   self.run(last, inside, inside + beyond)])
-        return np.array(self.run(last[taken:], inside - taken, inside - taken + beyond))
+        text, first, last = behind + chunk + ahead, len(behind), len(behind + chunk)
+        begun, final = self.covering(text, first)[entry], self.covering(text, last)[leave]
+        words = self.words(text, first, last)
+        if not words:
+            return self.spell(text, begun, final)
+        whole = text[words[0] + 1:words[1]].replace(SPACE, " ")
+        return [*(self.spell(text[:words[0]], begun, words[0]) if begun[1] < words[0] else []),
+                *(self.model.encode(whole) if words[0] < words[1] else []), *self.spell(text, (words[1], words[1]), final)]
 
 
-def best_states(matrices: np.ndarray) -> np.ndarray:
-    """Best state at every cut of a document, from its chunks' matrices: n + 1 states, 0 at both ends."""
-    upto = [np.where(np.arange(matrices.shape[1]) == 0, 0.0, NEVER)]
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Max-plus product of two matrices."""
+    return (a[:, :, None] + b[None]).max(1)
+
+
+def best_states(matrices: list[np.ndarray], first: int, last: int | None) -> list[int]:
+    """The states before, between and after a row of matrices, from ``first`` to ``last`` (null: the best)."""
+    upto = [np.where(np.arange(len(matrices[0])) == first, 0.0, NEVER)]
     for m in matrices:
         upto.append((upto[-1][:, None] + m).max(0))
-    states = [0]
+    states = [int(np.argmax(upto[-1])) if last is None else last]
     for before, m in zip(upto[-2::-1], matrices[::-1]):
         states.append(int(np.argmax(before + m[:, states[-1]])))
-    return np.array(states[::-1])
-
-
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Batches of at most so many rows, which bounds what a worker holds besides its input."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
+    return states[::-1]
 
 
 @lru_cache(maxsize=2)
@@ -279,41 +174,58 @@ def _long_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             for key, name, text in zip(*(c.to_pylist() for c in batch.columns)):
                 text = p.model.normalize(text)
                 at = range(0, len(text), CHUNK)
                 yield pa.record_batch({
                     "key": pa.array([key] * len(at)), "doc_id": pa.array([name] * len(at), pa.int64()), "place": list(range(len(at))),
-                    "chunk": [text[i:i + CHUNK] for i in at], "ahead": [text[i + CHUNK:i + CHUNK + p.longest] for i in at]})
+                    "behind": [text[max(0, i - p.longest):i] for i in at], "chunk": [text[i:i + CHUNK] for i in at],
+                    "ahead": [text[i + CHUNK:i + CHUNK + p.longest] for i in at]})
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for b in batches:
-            found = [p.transfer(c, a).tobytes() for c, a in zip(b.column(2).to_pylist(), b.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found)], ["key", "place", "matrix"])
+        for b in text_slices(batches, "chunk"):
+            found = [p.transfer(*r) for r in zip(*(c.to_pylist() for c in b.columns[2:]))]
+            yield pa.record_batch([*b.columns[:2], pa.array([len(m) for m in found]), pa.array([m.tobytes() for m in found])],
+                                  ["key", "place", "states", "matrix"])
+
+    def matrices(table: pa.Table) -> list[np.ndarray]:
+        return [np.frombuffer(m, np.float32).reshape(n, -1) for n, m in zip(table["states"].to_pylist(), table["matrix"].to_pylist())]
 
-    def combine(table: pa.Table) -> pa.Table:
+    def multiply(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
-        size = pieces(model).longest
-        states = best_states(np.array([np.frombuffer(m.as_py()).reshape(size, size) for m in table["matrix"]]))
-        return pa.table({"key": table["key"], "place": table["place"], "taken": states[:-1], "beyond": states[1:]})
+        m = reduce(product, matrices(table))
+        return pa.table({"key": table["key"][:1], "block": table["block"][:1], "states": [len(m)], "matrix": [m.tobytes()]})
+
+    def between_blocks(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        states = best_states(matrices(table), 0, None)
+        return pa.table({"key": table["key"], "block": table["block"], "first": states[:-1], "last": states[1:]})
+
+    def within_blocks(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        states = best_states(matrices(table), table["first"][0].as_py(), table["last"][0].as_py())
+        return pa.table({"key": table["key"], "place": table["place"], "entry": states[:-1], "leave": states[1:]})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for b in batches:
-            ids = [p.between(*r).astype(np.int32) for r in zip(*(c.to_pylist() for c in b.columns[3:]))]
+        for b in text_slices(batches, "chunk"):
+            ids = [p.between(*r) for r in zip(*(c.to_pylist() for c in b.columns[3:]))]
             yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(ids, pa.list_(pa.int32()))], ["key", "doc_id", "place", "ids"])
 
     chunks = docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text")
-    chunks = materialize(chunks.mapInArrow(cut, "key long, doc_id long, place long, chunk string, ahead string")
+    parts = ("behind", "chunk", "ahead")
+    chunks = materialize(chunks.mapInArrow(cut, "key long, doc_id long, place long, behind string, chunk string, ahead string")
                          .repartition("key", "place"), "piece_chunks")
-    matrices = chunks.select("key", "place", "chunk", "ahead").mapInArrow(transfer, "key long, place long, matrix binary")
-    states = matrices.groupBy("key").applyInArrow(combine, "key long, place long, taken long, beyond long")
-    found = (chunks.join(states, ["key", "place"]).select("key", "doc_id", "place", "chunk", "ahead", "taken", "beyond")
-             .mapInArrow(trace, "key long, doc_id long, place long, ids array<int>"))
-    parts = F.array_sort(F.collect_list(F.struct("place", "ids")))
-    return (found.groupBy("key").agg(F.first("doc_id").alias("doc_id"), parts.alias("parts"))
+    found = chunks.select("key", "place", *parts).mapInArrow(transfer, "key long, place long, states long, matrix binary")
+    found = materialize(found.withColumn("block", F.expr(f"place div {BLOCK}")), "piece_matrices")
+    blocks = found.groupBy("key", "block").applyInArrow(multiply, "key long, block long, states long, matrix binary")
+    ends = blocks.groupBy("key").applyInArrow(between_blocks, "key long, block long, first long, last long")
+    states = found.join(ends, ["key", "block"]).groupBy("key", "block").applyInArrow(within_blocks, "key long, place long, entry long, leave long")
+    ids = (chunks.join(states, ["key", "place"]).select("key", "doc_id", "place", *parts, "entry", "leave")
+           .mapInArrow(trace, "key long, doc_id long, place long, ids array<int>"))
+    return (ids.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
             .select("doc_id", F.flatten(F.col("parts.ids")).alias("ids")))
 
 
@@ -322,10 +234,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for b in slices(batches):
-            ids, counts = p.encode(b.column(1).to_pylist())
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), ids.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([b.column(0), lists], ["doc_id", "ids"])
+        for b in text_slices(batches, 1):
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(p.encode(b.column(1).to_pylist()), pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     short = F.length("text") <= CHUNK
@@ -333,14 +243,18 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
-    """``encoded`` (doc_id, ids) with ``text``, as the ids spell it."""
+    """``encoded`` (doc_id, ids) with ``text``, as the ids spell it.
+
+    That is the text encoded, but for the character ``▁``, which models take for a space.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = pieces(model)
-        for b in slices(batches):
-            ids, ends = b.column(1).flatten().to_numpy(), np.cumsum(b.column(1).value_lengths().to_numpy())
-            text = [p.decode(x) for x in np.split(ids, ends[:-1])]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(text)], ["doc_id", "ids", "text"])
+        for batch in batches:
+            for b in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
+                ids, ends = b.column(1).flatten().to_numpy(), np.cumsum(b.column(1).value_lengths().to_numpy())
+                text = [p.decode(x) for x in np.split(ids, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(text)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 

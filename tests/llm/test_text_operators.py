@@ -117,42 +117,30 @@ def test_packed_ids_are_read_from_any_place(bits):
         assert (token_files.unpack(data, bits, a, b) == ids[a:b]).all()
 
 
-@pytest.fixture(scope="module")
-def unigram(tmp_path_factory):
-    """The public vocabulary as a unigram model, which the library then encodes by best score too."""
-    from sentencepiece import sentencepiece_model_pb2 as format_
-
-    model = format_.ModelProto()
-    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
-        model.ParseFromString(f.read())
-    model.trainer_spec.model_type = 1
-    for piece in model.pieces:
-        piece.score = max(piece.score, -40000.0)
-    path = tmp_path_factory.mktemp("model") / "unigram.model"
-    path.write_bytes(model.SerializeToString())
-    return str(path)
-
-
-def test_pieces_equal_the_library(unigram, docs, empty):
+def test_pieces_equal_the_library(monkeypatch, spark, docs, empty):
+    """Also for texts cut into many chunks and blocks, within words and between unknown characters."""
     from sentencepiece import SentencePieceProcessor
 
-    library = SentencePieceProcessor(model_file=unigram)
-    got = sentence_pieces.decode_documents(sentence_pieces.encode_documents(docs, unigram), unigram).collect()
-    want = sorted(((r["doc_id"], library.encode(r["text"] or ""), r["text"] or "") for r in docs.collect()), key=str)
-    assert sorted(((r["doc_id"], r["ids"], r["text"]) for r in got), key=str) == want
-    assert sentence_pieces.encode_documents(empty, unigram).count() == 0
-
-
-def test_chunks_meet_in_the_best_path(unigram):
-    p = sentence_pieces.Pieces(unigram)
-    text = p.model.normalize("internationalization of otherwise unremarkable words " * 5 + "abcdefgh" * 40 + "\n end")
-    best, _ = p.encode([text[1:].replace("▁", " ")])
-    total = lambda ids: sum(p.model.get_score(int(i)) for i in ids)
-    for size in (17, 40, 101):
-        chunks = [(text[i:i + size], text[i + size:i + size + p.longest]) for i in range(0, len(text), size)]
-        states = sentence_pieces.best_states(np.array([p.transfer(*c) for c in chunks]))
-        ids = np.concatenate([p.between(*c, a, b) for c, a, b in zip(chunks, states, states[1:])]).astype(int)
-        assert p.decode(ids) == p.decode(best) and total(ids) == pytest.approx(total(best))
+    model = tokenizer("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=model)
+    odd = ["internationalization of  unremarkable   words\n\n" * 9, "abcdefgh" * 60 + " end ", " ▁ 漢字😀😀かな" * 12, " " * 99, "a" * 200 + "\t"]
+    more = spark.createDataFrame([(100 + i, t, None, None, 0) for i, t in enumerate(odd)], SCHEMA)
+    rows = docs.unionByName(more)
+    want = sorted(((r["doc_id"], library.encode(r["text"] or ""), (r["text"] or "").replace("▁", " ")) for r in rows.collect()), key=str)
+    for chunk, block in ((32_768, 256), (50, 3), (7, 4)):
+        monkeypatch.setattr(sentence_pieces, "CHUNK", chunk)
+        monkeypatch.setattr(sentence_pieces, "BLOCK", block)
+        some = rows if chunk > 7 else more
+        got = sentence_pieces.decode_documents(sentence_pieces.encode_documents(some, model), model).collect()
+        assert sorted(((r["doc_id"], r["ids"], r["text"]) for r in got), key=str) == [w for w in want if chunk > 7 or (w[0] or 0) >= 100]
+    assert sentence_pieces.encode_documents(empty, model).count() == 0
+
+
+def test_matrices_multiply_in_any_order():
+    rng = np.random.default_rng(1)
+    a, b, c = (np.where(rng.random(s) < 0.4, 0.0, -np.inf) for s in ((3, 5), (5, 4), (4, 6)))
+    times = sentence_pieces.product
+    assert (times(times(a, b), c) == times(a, times(b, c))).all()
 
 
 def test_fingerprints_follow_order_and_edits(spark, docs, empty):
