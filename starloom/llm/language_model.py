@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.text_batches import text_slices
 from starloom.session import materialize
 
 ORDER = 4
@@ -30,6 +31,8 @@ BITS = 16
 SHARD = 4_000_000
 #: Quantile of the trusted documents' perplexity, by language, up to which documents are kept.
 QUANTILE = 0.995
+#: Bits of the bitmap of trusted ids. Its 64-bit words, at most a 64th as many rows, are broadcast.
+FILTER_BITS = 1 << 25
 #: Characters worked on at once.
 AT_ONCE = 1_000_000
 
@@ -97,7 +100,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, table, n = np.zeros(0, np.uint64), GramTable(np.zeros(0, np.uint64)), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             trusted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             texts = np.array([t or "" for t in batch.column(0).to_pylist()], object)
             for good in (True, False):
@@ -164,7 +167,7 @@ def add_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             keys, logp = held.value
             table, logp = GramTable(keys), np.append(logp, np.float32(0))  # place -1: in another shard
-            for batch in batches:
+            for batch in text_slices(batches, "text"):
                 texts, sums = [t or "" for t in batch.column("text").to_pylist()], []
                 for part in batches_of_texts(texts):
                     found, begins = grams(part)
@@ -179,10 +182,21 @@ def add_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The model of the documents that ``labels`` call good. Texts are shuffled once, to meet their labels."""
-    flagged = docs.select("doc_id", "text").join(trusted_ids(labels), "doc_id", "left")
-    counts = count_grams(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
-    return gram_probabilities(materialize(counts, "gram_counts"))
+    """The model of the documents that ``labels`` call good.
+
+    A bitmap of their hashed ids, of fixed size, tells most other documents apart
+    where they are read. Only the texts left are shuffled, to meet their labels.
+    """
+    trusted, place = trusted_ids(labels), F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = trusted.groupBy((F.shiftright(place, 6)).alias("word")).agg(F.bit_or(F.expr(
+        f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) & 63 as int))")).alias("bits"))
+    bit = F.expr("shiftright(bits, cast(place & 63 as int)) & 1 = 1")
+    hashed = docs.select("doc_id", "text", place.alias("place")).withColumn("word", F.shiftright("place", 6))
+    hashed = hashed.join(F.broadcast(words), "word", "left").select("doc_id", "text", F.coalesce(bit, F.lit(False)).alias("maybe"))
+    # Labels grow with the documents, so they are never broadcast.
+    met = hashed.where("maybe").join(trusted.hint("merge"), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    others = hashed.where("not maybe").select("text", F.lit(False).alias("trusted"))
+    return gram_probabilities(materialize(count_grams(met.unionByName(others)), "gram_counts"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
