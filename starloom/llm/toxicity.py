@@ -26,6 +26,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.text_batches import text_slices
 from starloom.session import materialize
 
 #: Labelled documents that lexicons and classifier are fitted on, at most.
@@ -106,7 +107,7 @@ def _count_terms(docs: DataFrame, among: set[str] | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n: Counter = Counter()
-        for b in batches:
+        for b in text_slices(batches):
             for text in b.column(0).to_pylist():
                 n.update(terms(text) if among is None else terms(text) & among)
         if n:
@@ -146,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict[str, f
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros((LEXICONS + 2,) * 2), 0
-        for b in batches:
+        for b in text_slices(batches):
             for text in b.column(0).to_pylist():
                 v = voters.votes(text, terms(text))
                 n += 1
@@ -159,7 +160,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict[str, f
     model = fit_label_model(counts[:-1].reshape(LEXICONS + 2, -1), int(counts[-1]), prior)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in text_slices(batches):
             found = [(t, terms(t)) for t in b.column(0).to_pylist()]
             votes = np.array([voters.votes(*f) for f in found]).reshape(-1, LEXICONS + 2)
             yield pa.record_batch({"terms": pa.array([sorted(f & known) for _, f in found], pa.list_(pa.string())),
@@ -182,7 +183,7 @@ def score(docs: DataFrame, weights: dict[str, float], intercept: float) -> DataF
     schema = docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in text_slices(batches, "text"):
             found = [intercept + sum(weights[t] for t in sorted(terms(x) & weights.keys())) for x in b.column("text").to_pylist()]
             yield b.append_column("toxicity", pa.array(1 / (1 + np.exp(-np.clip(np.array(found, float), -30, 30)))))
 
