@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.binary_files import read_files, write_records
+from starloom.llm.text_batches import text_slices
 from starloom.llm.word_table import WordTable, gather
 from starloom.session import materialize
 
@@ -38,6 +39,8 @@ MAGIC = int.from_bytes(b"TOKENIDS", "little")
 HEADER = 8
 #: Ids after which a block ends; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
+#: Words that a worker remembers at most.
+KNOWN = 900_000
 #: Control characters at which Python splits texts, though tokenizers keep them, and all other white space.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
@@ -84,7 +87,7 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self.ends[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
-        self.words, self.parts = WordTable(self._spell_words), WordTable(self._spell_parts)
+        self.words, self.parts = WordTable(self._spell_words, KNOWN), WordTable(self._spell_parts, KNOWN)
 
     def _spell_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words are put together from their letters and the punctuation after them."""
@@ -164,19 +167,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> str:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            names = batch.column(0).to_pylist()
-            for at in range(0, len(texts), 1000):
-                docs = names[at:at + 1000]
-                ids, lengths = encoder.encode(texts[at:at + 1000])
-                ids, upto = np.insert(ids, np.cumsum(lengths), end_id), np.cumsum(lengths + 1)
-                first = done = 0
-                while first < len(docs):
-                    last = min(int(np.searchsorted(upto, done + BLOCK_IDS)) + 1, len(docs))
-                    data = block(part, place, encoder.bits, docs[first:last], lengths[first:last] + 1, ids[done:upto[last - 1]])
-                    yield pa.record_batch({"value": [data]})
-                    first, done, place = last, int(upto[last - 1]), place + 1
+        for batch in text_slices(batches, 1):
+            docs = batch.column(0).to_pylist()
+            ids, lengths = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            ids, upto = np.insert(ids, np.cumsum(lengths), end_id), np.cumsum(lengths + 1)
+            first = done = 0
+            while first < len(docs):
+                last = min(int(np.searchsorted(upto, done + BLOCK_IDS)) + 1, len(docs))
+                data = block(part, place, encoder.bits, docs[first:last], lengths[first:last] + 1, ids[done:upto[last - 1]])
+                yield pa.record_batch({"value": [data]})
+                first, done, place = last, int(upto[last - 1]), place + 1
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id")
     ordered = docs.select(key, "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
