@@ -85,8 +85,7 @@ def write_clean(clean_df: DataFrame, root: str) -> DataFrame:
     return read_version(spark, written["clean_feed"])
 
 
-def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = False,
-                  names: list[str] | None = None) -> DataFrame:
+def read_feed_csv(spark: SparkSession, paths: list[str], names: list[str] | None = None) -> DataFrame:
     """The feed from headed CSV files (or folders of parts), read in list order
     and bound by header name.
 
@@ -95,7 +94,7 @@ def read_feed_csv(spark: SparkSession, paths: list[str], multi_line: bool = Fals
     ``source_rank`` keeps the list position for cleaning. Text is cast by name to the feed types, so
     event times keep their wall clock whatever the session time zone.
     """
-    raw = read_csv(spark, paths, multi_line)
+    raw = read_csv(spark, paths)
     if names:
         src = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("source_rank").cast("int"))
     else:
