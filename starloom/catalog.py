@@ -3,8 +3,9 @@ result. Used by the command-line runner and the test suite."""
 
 from __future__ import annotations
 
-from starloom.plans import (classifier, csv_feed, export, feed, fraud, history, identity, incremental, matching, merge,
-                            profiles, quality, quality_sql, reports, reports_sql, sketches, star, warehouse, warehouse_sql)
+from starloom.plans import (classifier, csv_feed, discovery, export, feed, formats, fraud, history, identity,
+                            incremental, matching, merge, profile_store, profiles, quality, quality_sql, reports,
+                            reports_sql, sketches, star, warehouse, warehouse_sql)
 
 JOBS = {
     "clean_feed": feed.clean_feed,
@@ -74,6 +75,12 @@ JOBS = {
     "warehouse_dimension_merge": merge.warehouse_dimension_merge,
     "spend_cube": reports.spend_cube,
     "csv_files_clean_store": csv_feed.csv_files_clean_store,
+    "key_discovery": discovery.key_discovery,
+    "functional_dependencies": discovery.functional_dependencies,
+    "foreign_key_discovery": discovery.foreign_key_discovery,
+    "column_format_rules": formats.column_format_rules,
+    "load_profile_store": profile_store.load_profile_store,
+    "star_history_upgrade": history.star_history_upgrade,
 }
 
 REFERENCE_SQL = {
@@ -132,6 +139,7 @@ REFERENCE_SQL = {
     "approx_heavy_merchants": sketches.APPROX_HEAVY_MERCHANTS_SQL,
     "merchant_dimension_history": history.MERCHANT_DIMENSION_HISTORY_SQL,
     "customer_address_history": history.CUSTOMER_ADDRESS_HISTORY_SQL,
+    "star_history_upgrade": history.STAR_HISTORY_UPGRADE_SQL,
     "fraud_feature_table": fraud.FRAUD_FEATURE_TABLE_SQL,
     "common_purchase_points": fraud.COMMON_PURCHASE_POINTS_SQL,
     "warehouse_dimension_merge": merge.WAREHOUSE_DIMENSION_MERGE_SQL,

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.as_of import latest_version
+from starloom.operators.contract import TIME_PATTERN
 from starloom.operators.ordering import ROW_BITS, lookup
 from starloom.plans.feed import EVENT_TIME, KEPT_SQL, ORD, kept_rows, load_feed, stored_kept_rows
 from starloom.plans.quality import normal_form, without_outer_space
 from starloom.plans.star import CUSTOMER_CTE, customer_dimension
-from starloom.session import new_folder
+from starloom.session import materialize, new_folder
 from starloom.sources.publish import publish, read_version
+from starloom.sources.tables import read_tables
 
 ADDRESS = ("street", "city", "state", "zip")
 
@@ -89,6 +92,36 @@ def customer_address_history(spark: SparkSession, tables_dir: str, out_dir: str
     return read_version(spark, written["customer_address"])
 
 
+def fact_time(date_id: Column, clock: Column) -> Column:
+    """A yyyymmdd number and an HH:MM:SS text as one time; null if either is invalid."""
+    day = F.when(date_id.cast("string").rlike("^[0-9]{8}$"), F.try_to_date(date_id.cast("string"), "yyyyMMdd"))
+    return F.when(clock.rlike(TIME_PATTERN), F.concat_ws(" ", day.cast("string"), clock).try_cast("timestamp_ntz"))
+
+
+def facts_with_address(facts: DataFrame, customers: DataFrame, versions: DataFrame) -> DataFrame:
+    """Stored facts with the address version of their card holder at the time of the transaction.
+
+    A customer id that is null, unknown or held by several cards gives no card. A
+    transaction before the first version gets the first.
+    """
+    cards = customers.where("customer_id is not null").groupBy("customer_id").agg(F.min("cc_num").alias("cc_num"), F.max("cc_num").alias("_most"))
+    timed = lookup(facts.select("trans_num", "customer_id", "amt", fact_time(F.col("date_id"), F.col("trans_time")).alias("event_time")),
+                   cards.where("cc_num = _most"), {"customer_id": "customer_id"}, ["cc_num"])
+    dated = latest_version(timed, versions, "cc_num", "event_time", "valid_from", "version", "_latest")
+    dated = dated.withColumn("_latest", F.when(F.col("event_time").isNotNull(), F.coalesce("_latest", F.lit(1))))
+    known = versions.select("cc_num", "version", F.col("version").alias("_latest"), "city", "state", "zip")
+    return lookup(dated, known, {"cc_num": "cc_num", "_latest": "_latest"}, ["version", "city", "state", "zip"]).select(
+        "trans_num", "customer_id", "cc_num", "event_time", "version", "city", "state", "zip", "amt")
+
+
+def star_history_upgrade(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the versioned addresses of all cards, and the stored facts with the version that held at their time."""
+    versions = materialize(address_versions(kept_rows(load_feed(spark, tables_dir))), "address_versions")
+    facts = facts_with_address(*read_tables(spark, tables_dir, "wh_transactions", "wh_customer"), versions)
+    written = publish(spark, out_dir or new_folder(spark, "star_history_upgrade"), {"customer_address": versions, "transactions": facts})
+    return read_version(spark, written["transactions"])
+
+
 MERCHANT_DIMENSION_HISTORY_SQL = f"""
 WITH {KEPT_SQL},
 k AS (SELECT *, lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category_key,
@@ -102,8 +135,8 @@ SELECT merchant, category_key, category,
        min(file).f AS first_file, max(file).f AS last_file, count(*) AS txn_count
 FROM k SEMI JOIN changed USING (merchant, category_key) GROUP BY merchant, category_key, category"""
 
-CUSTOMER_ADDRESS_HISTORY_SQL = f"""
-WITH {KEPT_SQL}, {CUSTOMER_CTE},
+# Address versions of every card; needs KEPT_SQL.
+ADDRESS_VERSIONS_CTE = f"""
 a AS (SELECT cc_num, trans_date_trans_time AS t, src_rank, row_no, zip,
              {", ".join(f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS {c}" for c in ADDRESS[:3])}
       FROM kept WHERE trans_date_trans_time IS NOT NULL AND street IS NOT NULL AND city IS NOT NULL
@@ -113,7 +146,22 @@ c AS (SELECT *, row(street, city, state, zip) IS DISTINCT FROM
       FROM a),
 r AS (SELECT *, sum(CAST(new AS INTEGER)) OVER (PARTITION BY cc_num ORDER BY t, src_rank, row_no
                                                 ROWS UNBOUNDED PRECEDING) AS run FROM c),
-v AS (SELECT cc_num, run, street, city, state, zip, min(t) AS valid_from, count(*) AS txn_count FROM r GROUP BY ALL)
+v AS (SELECT cc_num, run, street, city, state, zip, min(t) AS valid_from, count(*) AS txn_count FROM r GROUP BY ALL)"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = f"""
+WITH {KEPT_SQL}, {CUSTOMER_CTE}, {ADDRESS_VERSIONS_CTE}
 SELECT dc.customer_id, CAST(run AS INTEGER) AS version, v.street, v.city, v.state, v.zip, valid_from,
        lead(valid_from) OVER (PARTITION BY v.cc_num ORDER BY run) AS valid_to, txn_count
 FROM v JOIN dc ON v.cc_num = dc.cc_num"""
+
+STAR_HISTORY_UPGRADE_SQL = f"""
+WITH {KEPT_SQL}, {ADDRESS_VERSIONS_CTE},
+cards AS (SELECT customer_id, min(cc_num) AS cc_num FROM wh_customer GROUP BY customer_id HAVING min(cc_num) = max(cc_num)),
+f AS (SELECT row_number() OVER () AS id, t.*, cc_num,
+             CASE WHEN regexp_matches(trans_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+                  THEN try_strptime(CAST(date_id AS VARCHAR) || ' ' || trans_time, '%Y%m%d %H:%M:%S') END AS event_time
+      FROM wh_transactions t LEFT JOIN cards USING (customer_id)),
+m AS (SELECT id, coalesce(max(run) FILTER (valid_from <= event_time), 1) AS run
+      FROM f JOIN v USING (cc_num) WHERE event_time IS NOT NULL GROUP BY id)
+SELECT trans_num, customer_id, f.cc_num, event_time, CAST(v.run AS INTEGER) AS version, city, state, zip, amt
+FROM f LEFT JOIN m USING (id) LEFT JOIN v ON v.cc_num = f.cc_num AND v.run = m.run"""
