@@ -58,8 +58,8 @@ def unzip(data: bytes) -> bytes:
 
 
 def read_arc(data: bytes) -> Iterator[ArcRecord]:
-    """Records of an ARC file, version block first. A file cut short ends at its last whole record."""
-    at, fields = 0, ()
+    """Records of an ARC file, version block first, at position 0. A file cut short ends at its last whole record."""
+    at, fields, begun = 0, (), False
     while True:
         while data[at:at + 1] in (b"\n", b"\r"):
             at += 1
@@ -81,7 +81,8 @@ def read_arc(data: bytes) -> Iterator[ArcRecord]:
         if len(content) < length:
             return
         text = {k: values[k].decode("utf-8", "replace") for k in ("url", "ip", "date", "type")}
-        yield ArcRecord(at, **text, content=content)
+        yield ArcRecord(at if begun else 0, **text, content=content)
+        begun = True
         at = stop + 1 + length
 
 
@@ -105,7 +106,7 @@ def warc_record(archive: str, position: int, url: str, ip: str, date: str, type_
                 refers_to: str | None) -> bytes:
     """A WARC record without its closing line breaks. ``refers_to`` makes it a revisit."""
     at = payload_start(content)
-    kind = "warcinfo" if url.startswith("filedesc:") else "revisit" if refers_to else "response"
+    kind = "warcinfo" if position == 0 else "revisit" if refers_to else "response"
     block = content[:at] if refers_to else content
     sha1 = lambda b: "sha1:" + hashlib.sha1(b).hexdigest()
     head = {
@@ -155,7 +156,7 @@ def later_copies(records: DataFrame) -> DataFrame:
             out = b.select(["archive", "position", "date"]).append_column("digest", pa.array([hashlib.sha1(x).digest() for x in bodies]))
             yield out.filter(keep)
 
-    found = records.where(~F.startswith("url", F.lit("filedesc:"))).select("archive", "position", "date", "content")
+    found = records.where("position > 0").select("archive", "position", "date", "content")
     found = materialize(found.mapInArrow(digests, "archive string, position long, date string, digest binary"), "arc_digests")
     capture = F.struct("date", "archive", "position")
     latest = found.groupBy("digest").agg(F.max(capture).alias("latest"), F.count(F.lit(1)).alias("n")).where("n > 1")
