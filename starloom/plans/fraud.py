@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import time_of_day_micros
 from starloom.functions.nulls import usable_amount
+from starloom.operators.ordering import lookup
 from starloom.plans.feed import EVENT_TIME, KEPT_SQL, kept_rows, load_feed
 from starloom.session import materialize, new_folder
 from starloom.sources.publish import publish, read_version
@@ -54,7 +55,7 @@ def card_history(rows: DataFrame) -> DataFrame:
         of(30, "_amt", F.sum, since).alias("_first_sum"), of(30, "_amt", F.count, since).alias("_first_n"))
     total = _zero(F.col("_first_sum")) + _zero(F.col("_month_sum")) + _zero(F.col("_today_sum"))
     n = F.col("_first_n") + _zero(F.col("_month_n")) + F.col("_today_n")
-    return seen.where(own).join(whole, ["cc_num", "_day"]).select(
+    return lookup(seen.where(own), whole, {"cc_num": "cc_num", "_day": "_day"}, ["_month_sum", "_month_n", "_earlier"]).select(
         *rows.columns, (F.col("_today") + F.col("_day_ago")).alias("card_txn_1d"),
         (_zero(F.col("_day_ago_sum")) + _zero(F.col("_today_sum"))).cast("double").alias("card_amt_1d"),
         F.when(n > 0, total / n).alias("card_mean_30d"),
@@ -71,19 +72,22 @@ def merchant_fraud_history(rows: DataFrame) -> DataFrame:
     before = Window.partitionBy("merchant", "_day").orderBy("_clock").rangeBetween(Window.unboundedPreceding, -1)
     seen = rows.withColumns({"_today_f": fraud.over(before), "_today_l": labelled.over(before)})
     all_f, all_l = F.col("_f") + F.col("_today_f"), F.col("_l") + F.col("_today_l")
-    return seen.join(days, ["merchant", "_day"]).select(
+    return lookup(seen, days, {"merchant": "merchant", "_day": "_day"}, ["_f", "_l"]).select(
         *rows.columns, F.when(all_l > 0, all_f / all_l).alias("merchant_fraud_rate"))
 
 
 def fraud_features(kept: DataFrame) -> DataFrame:
-    """One row per dated transaction, described only by what lies strictly before it."""
+    """One row per dated transaction, described only by what lies strictly before it.
+
+    Rows without a card count as one card, and rows without a merchant as one merchant.
+    """
     t = F.col(EVENT_TIME)
     day, clock = F.unix_date(t.cast("date")), time_of_day_micros(t)
     rows = materialize(kept.where(t.isNotNull()).select(
         "trans_num", "cc_num", "merchant", "amt", "is_fraud", usable_amount(F.col("amt")).alias("_amt"),
         day.alias("_day"), clock.alias("_clock"), (day.cast("long") * DAY_MICROS + clock).alias("_micros")), "dated_rows")
     first = rows.groupBy("cc_num", "merchant").agg(F.min("_micros").alias("_first"))
-    described = merchant_fraud_history(card_history(rows)).join(first, ["cc_num", "merchant"])
+    described = lookup(merchant_fraud_history(card_history(rows)), first, {"cc_num": "cc_num", "merchant": "merchant"}, ["_first"])
     return described.select(
         "trans_num", "amt", "card_txn_1d", "card_amt_1d", "card_mean_30d", "seconds_since_previous",
         (F.col("_micros") == F.col("_first")).alias("new_merchant"), "merchant_fraud_rate", "is_fraud")

@@ -61,9 +61,11 @@ def match_key(name: Column) -> Column:
 def deletion_variants(key: Column) -> Column:
     """The key itself and, unless it is very short, every string with one character removed.
 
-    Digits stay: numbers tell branches apart, and are no typos.
+    Digits and words of one letter stay: they tell branches apart, and are no typos.
     """
-    letters = F.filter(F.sequence(F.lit(1), F.length(key)), lambda i: ~key.substr(i, F.lit(1)).rlike("[0-9]"))
+    around = F.concat(F.lit(" "), key, F.lit(" "))
+    letters = F.filter(F.sequence(F.lit(1), F.length(key)),
+                       lambda i: ~key.substr(i, F.lit(1)).rlike("[0-9]") & ~around.substr(i, F.lit(3)).rlike("^ . $"))
     dels = F.transform(letters, lambda i: F.concat(key.substr(F.lit(1), i - 1), key.substr(i + 1, F.length(key))))
     return F.when(F.length(key) >= TYPO_MIN_LENGTH, F.array_union(F.array(key), dels)).otherwise(F.array(key))
 

@@ -11,43 +11,17 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starloom.functions.nulls import is_missing
-from starloom.operators.contract import TableSpec, domain_violation, referenced_keys
+from starloom.operators.contract import TableSpec, flagged_rows
 from starloom.streaming.ledger import BatchLedger
 
 REPORT_SCHEMA = "position long, violations long"
 
 
-def flagged_rows(facts: DataFrame, spec: TableSpec, tables: dict[str, DataFrame],
-                 specs: dict[str, TableSpec]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """The key and a flag (1: violated) for each rule but that of the key; and the rules' (check, column)."""
-    types, flags, rules = {f.name: f.dataType for f in facts.schema}, [], []
-
-    def rule(check: str, column: str, broken: Column) -> None:
-        rules.append((check, column))
-        flags.append(F.coalesce(broken, F.lit(False)).cast("long").alias(f"r{len(flags)}"))
-
-    for c in spec.columns:
-        if c.references:
-            table, column = c.references
-            known = referenced_keys(tables[table], specs[table].column(column).stored).select(
-                F.col("_ref").alias(f"_{c.stored}"), F.lit(True).alias(f"_has_{c.stored}"))
-            facts = facts.join(known, F.col(c.stored) == F.col(f"_{c.stored}"), "left")
-            rule("foreign_key", c.name, F.col(c.stored).isNotNull() & F.col(f"_has_{c.stored}").isNull())
-    for c in spec.columns:
-        if c.not_null and not c.primary_key:
-            rule("not_null", c.name, is_missing(F.col(c.stored), types[c.stored]))
-    for c in spec.columns:
-        if (broken := domain_violation(c, F.col(c.stored))) is not None:
-            rule("type_domain", c.name, broken)
-    return facts.select(F.col(spec.primary_key.stored).alias("key"), *flags), rules
-
-
 def changes_by_key(rows: DataFrame, rules: int) -> DataFrame:
     """Per key of a batch: by how much the key's own violations (r) and those of its rows (r0, r1, ...) grow."""
     names = [f"r{i}" for i in range(rules)]

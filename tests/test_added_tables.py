@@ -67,6 +67,14 @@ def test_features_use_only_earlier_rows_and_windows_include_their_start(spark):
     assert got["f"].card_mean_30d == pytest.approx(22 / 3) and got["g"].card_mean_30d == pytest.approx(13 / 3)
 
 
+def test_features_keep_rows_without_card_or_merchant(spark):
+    at = lambda d: datetime(2020, 3, d)
+    rows = [("a", None, "m", at(1), 1.0, 1), ("b", None, None, at(2), 2.0, 0), ("c", 1, None, at(3), 3.0, 0)]
+    kept = spark.createDataFrame(rows, "trans_num string, cc_num long, merchant string, trans_date_trans_time timestamp_ntz, amt double, is_fraud long")
+    got = {r.trans_num: (r.seconds_since_previous, r.merchant_fraud_rate) for r in fraud.fraud_features(kept).collect()}
+    assert got == {"a": (None, None), "b": (86400.0, None), "c": (None, 0.0)}
+
+
 def parsed_files(lines) -> list[dict]:
     """Records of CSV files held as lines, parsed one by one, test files first."""
     files = defaultdict(list)

@@ -21,6 +21,12 @@ def test_variants_cluster_and_strangers_do_not(spark):
     assert got["Cafe Rouge"]["cluster_size"] == 3
 
 
+def test_one_letter_words_tell_branches_apart(spark):
+    names = spark.createDataFrame([(f"Terminal {c}", 1) for c in "ABCD"] + [("Terminl A", 1)], "merchant string, rows long")
+    got = {r["merchant"]: r["cluster_size"] for r in cluster_names(names).collect()}
+    assert got == {"Terminal A": 2, "Terminl A": 2, "Terminal B": 1, "Terminal C": 1, "Terminal D": 1}
+
+
 def test_match_key_drops_accents_case_punctuation_and_legal_forms(spark):
     df = spark.createDataFrame([("Émile & Søn, GmbH",)], "n string")
     assert df.select(match_key(df["n"]).alias("k")).first()["k"] == "emile søn"
