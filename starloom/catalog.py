@@ -4,7 +4,7 @@ result. Used by the command-line runner and the test suite."""
 from __future__ import annotations
 
 from starloom.plans import (classifier, csv_feed, discovery, export, feed, formats, fraud, history, identity,
-                            incremental, matching, merge, profile_store, profiles, quality, quality_sql, reports,
+                            incremental, matching, merge, patterns, profile_store, profiles, quality, quality_sql, release, reports,
                             reports_sql, sketches, star, warehouse, warehouse_sql)
 
 JOBS = {
@@ -81,6 +81,8 @@ JOBS = {
     "column_format_rules": formats.column_format_rules,
     "load_profile_store": profile_store.load_profile_store,
     "star_history_upgrade": history.star_history_upgrade,
+    "anonymous_release": release.anonymous_release,
+    "fraud_patterns": patterns.fraud_patterns,
 }
 
 REFERENCE_SQL = {
@@ -140,6 +142,8 @@ REFERENCE_SQL = {
     "merchant_dimension_history": history.MERCHANT_DIMENSION_HISTORY_SQL,
     "customer_address_history": history.CUSTOMER_ADDRESS_HISTORY_SQL,
     "star_history_upgrade": history.STAR_HISTORY_UPGRADE_SQL,
+    "anonymous_release": release.ANONYMOUS_RELEASE_SQL,
+    "fraud_patterns": patterns.FRAUD_PATTERNS_SQL,
     "fraud_feature_table": fraud.FRAUD_FEATURE_TABLE_SQL,
     "common_purchase_points": fraud.COMMON_PURCHASE_POINTS_SQL,
     "warehouse_dimension_merge": merge.WAREHOUSE_DIMENSION_MERGE_SQL,
