@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from starloom.plans import (classifier, csv_feed, discovery, export, feed, formats, fraud, history, identity,
                             incremental, matching, merge, patterns, profile_store, profiles, quality, quality_sql, release, reports,
-                            reports_sql, sketches, star, warehouse, warehouse_sql)
+                            reports_sql, segments, sketches, star, warehouse, warehouse_sql)
 
 JOBS = {
     "clean_feed": feed.clean_feed,
@@ -83,6 +83,7 @@ JOBS = {
     "star_history_upgrade": history.star_history_upgrade,
     "anonymous_release": release.anonymous_release,
     "fraud_patterns": patterns.fraud_patterns,
+    "customer_segments": segments.customer_segments,
 }
 
 REFERENCE_SQL = {
