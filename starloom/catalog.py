@@ -3,7 +3,7 @@ result. Used by the command-line runner and the test suite."""
 
 from __future__ import annotations
 
-from starloom.plans import (classifier, csv_feed, discovery, export, feed, formats, fraud, history, identity,
+from starloom.plans import (classifier, csv_feed, discovery, export, feed, formats, fraud, history, hotspots, identity,
                             incremental, matching, merge, patterns, profile_store, profiles, quality, quality_sql, release, reports,
                             reports_sql, segments, sketches, star, warehouse, warehouse_sql)
 
@@ -84,6 +84,7 @@ JOBS = {
     "anonymous_release": release.anonymous_release,
     "fraud_patterns": patterns.fraud_patterns,
     "customer_segments": segments.customer_segments,
+    "fraud_hotspots": hotspots.fraud_hotspots,
 }
 
 REFERENCE_SQL = {
@@ -145,6 +146,7 @@ REFERENCE_SQL = {
     "star_history_upgrade": history.STAR_HISTORY_UPGRADE_SQL,
     "anonymous_release": release.ANONYMOUS_RELEASE_SQL,
     "fraud_patterns": patterns.FRAUD_PATTERNS_SQL,
+    "fraud_hotspots": hotspots.FRAUD_HOTSPOTS_SQL,
     "fraud_feature_table": fraud.FRAUD_FEATURE_TABLE_SQL,
     "common_purchase_points": fraud.COMMON_PURCHASE_POINTS_SQL,
     "warehouse_dimension_merge": merge.WAREHOUSE_DIMENSION_MERGE_SQL,
