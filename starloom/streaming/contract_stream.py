@@ -58,7 +58,7 @@ def contract_report(spark: SparkSession, landing: str, schema: T.StructType, out
         sums = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in batch.columns])
         added = sums.select(F.posexplode(F.array(*sums.columns)).alias("position", "violations"))
         before = ledger.read("report", REPORT_SCHEMA, latest_only=True)
-        ledger.append(batch_id, {"report": before.unionByName(added).groupBy("position").agg(F.sum("violations").alias("violations"))})
+        ledger.append(batch_id, {"report": before.unionByName(added).groupBy("position").agg(F.sum("violations").alias("violations"))}, ("report",))
 
     query = (changes_by_key(rows, len(rules) - 1).writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/contract").foreachBatch(run).trigger(availableNow=True).start())
