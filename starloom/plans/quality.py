@@ -91,9 +91,22 @@ def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "distinct_trans_num", "min_time", "max_time", "missing_time")
 
 
-def exact_amount_sum(c):
-    """Sum of usable amounts as an order-independent decimal, returned as a double."""
-    return F.sum(usable_amount(c).try_cast("decimal(38,6)")).cast("double")
+def exact_amount_sum(rows: DataFrame, column: str) -> DataFrame:
+    """One row: the sum of usable amounts as ``value``, the same for any order of the rows.
+
+    Amounts of one power of two are whole multiples of the same unit, so their
+    sum is exact however large they are. These sums, one for each power that a
+    double can have and one for either infinity, are added smallest first.
+    """
+    x, top = F.col("x"), float("inf")
+    power = (F.when(x == top, 2000).when(x == -top, 2001)
+             .otherwise(F.greatest(F.coalesce(F.floor(F.log2(F.abs(x))), F.lit(0)), F.lit(-960))))
+    units = F.when(F.col("power") >= 2000, F.signum(x)).otherwise(x * F.pow(F.lit(2.0), 54 - F.col("power"))).cast("long")
+    sums = (rows.select(usable_amount(F.col(column)).alias("x")).where("x is not null").withColumn("power", power)
+            .groupBy("power").agg(F.sum(units.cast("decimal(20,0)")).cast("double").alias("n")))
+    parts = F.sort_array(F.collect_list(F.struct("power", (F.col("n") * F.pow(F.lit(2.0), F.col("power") - 54)).alias("part"))))
+    total = F.aggregate(F.col("parts"), F.lit(0.0), lambda s, p: s + p["part"])
+    return sums.agg(parts.alias("parts")).select(F.when(F.size("parts") > 0, total).alias("value"))
 
 
 def star_reconciliation(kept: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
@@ -108,14 +121,19 @@ def star_reconciliation(kept: DataFrame, star: dict[str, DataFrame]) -> DataFram
                         for m in measures])
         return one.select(F.explode(arr).alias("r")).select("r.*")
 
+    def amount(name: str, df: DataFrame) -> DataFrame:
+        return exact_amount_sum(df, "amt").select(F.lit("amount").alias("measure"), F.lit(name).alias("side"), "value")
+
     one = F.count(F.lit(1))
     fact = star["transactions"]
     days = star["date"].select(F.col("date_id").alias("_d"))
     parts = [
-        side("feed", kept, rows=one, cards=F.count_distinct("cc_num"), amount=exact_amount_sum(F.col("amt")),
+        side("feed", kept, rows=one, cards=F.count_distinct("cc_num"),
              fraud=F.count_if(F.col("is_fraud") == 1), dated_rows=F.count_if(F.col(EVENT_TIME).isNotNull())),
         side("feed", kept.select("merchant", "category").distinct(), merchant_pairs=one),
-        side("star", fact, rows=one, amount=exact_amount_sum(F.col("amt")), fraud=F.count_if(F.col("is_fraud") == 1)),
+        side("star", fact, rows=one, fraud=F.count_if(F.col("is_fraud") == 1)),
+        amount("feed", kept),
+        amount("star", fact),
         side("star", star["customer"], cards=one),
         side("star", star["merchant"], merchant_pairs=one),
         side("star", fact.join(days, fact["date_id"] == days["_d"], "left_semi"), dated_rows=one),
