@@ -7,35 +7,39 @@ violation of its first row. A batch adds what it changed to the report before it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom.operators.contract import TableSpec, flagged_rows
 from starloom.streaming.ledger import BatchLedger
 
-REPORT_SCHEMA = "position long, violations long"
+# Counts so far. Position 0 counts the keys that came once, 1 and on the violations of the other rules, and the last all rows.
+COUNTS_SCHEMA = "position int, counted long"
 
 
-def changes_by_key(rows: DataFrame, rules: int) -> DataFrame:
-    """Per key of a batch: by how much the key's own violations (r) and those of its rows (r0, r1, ...) grow."""
-    names = [f"r{i}" for i in range(rules)]
+def running_counts(rows: DataFrame, rules: int) -> DataFrame:
+    """Streaming aggregate: how many rows came so far of each key (position 0), of each of
+    ``rules`` broken rules (from 1), and in all (last).
 
-    def add(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before, n, sums = (state.get[0] if state.exists else 0), 0, 0
-        for frame in frames:
-            n, sums = n + len(frame), sums + frame[names].sum()
-        state.update((before + n,))
-        broken = lambda count: count if key[0] is None or count > 1 else 0
-        yield pd.DataFrame([[broken(before + n) - broken(before), *sums]], columns=["r", *names])
-
-    return rows.groupBy("key").applyInPandasWithState(
-        add, ", ".join(f"{c} long" for c in ("r", *names)), "n long", "update", GroupStateTimeout.NoTimeout)
+    ``single`` is by how much the batch changes the number of keys that came once.
+    A key of earlier batches had come once if all its rows but the first are of
+    this batch: then their times add up to the most that they can.
+    """
+    group = lambda position, key=None: F.struct(F.lit(position).alias("position"), F.lit(None).cast(rows.schema["key"].dataType).alias("key")
+                                                if key is None else F.col(key).alias("key"))
+    broken = [F.when(F.col(f"r{i}") == 1, group(i + 1)) for i in range(rules)]
+    groups = F.explode(F.array_compact(F.array(group(0, "key"), group(rules + 1), *broken))).alias("g")
+    time = F.col("time")
+    counts = (rows.select(groups, F.unix_millis(F.current_timestamp()).alias("time")).groupBy("g.position", "g.key")
+              .agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("first"), F.max(time).alias("last"),
+                   F.sum(time.cast("decimal(20,0)")).alias("times")))
+    n, first, last = F.col("n"), F.col("first"), F.col("last")
+    single = (F.when(F.col("key").isNull(), 0).when(first == last, (n == 1).cast("int"))
+              .when(F.col("times") == first + (n - 1).cast("decimal(20,0)") * last, -1).otherwise(0))
+    return counts.select("position", "n", single.alias("single"))
 
 
 def contract_report(spark: SparkSession, landing: str, schema: T.StructType, out_dir: str, spec: TableSpec, tables: dict[str, DataFrame],
@@ -52,19 +56,27 @@ def contract_report(spark: SparkSession, landing: str, schema: T.StructType, out
     rules = [("primary_key", spec.primary_key.name), *rules]
     ledger = BatchLedger(spark, f"{out_dir}/ledger")
 
+    every = len(rules)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
-        sums = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in batch.columns])
-        added = sums.select(F.posexplode(F.array(*sums.columns)).alias("position", "violations"))
-        before = ledger.read("report", REPORT_SCHEMA, latest_only=True)
-        ledger.append(batch_id, {"report": before.unionByName(added).groupBy("position").agg(F.sum("violations").alias("violations"))}, ("report",))
+        added = batch.groupBy("position").agg(F.sum("single").alias("single"), F.max("n").alias("n")).select(
+            "position", F.when(F.col("position") == 0, F.col("single")).otherwise(F.col("n")).alias("counted"))
+        both = ledger.read("counts", COUNTS_SCHEMA, latest_only=True).unionByName(added).groupBy("position")
+        counts = both.agg(F.sum("counted").alias("sum"), F.max("counted").alias("max")).select(
+            "position", F.when(F.col("position") == 0, F.col("sum")).otherwise(F.col("max")).alias("counted"))
+        ledger.append(batch_id, {"counts": counts}, ("counts",))
 
-    query = (changes_by_key(rows, len(rules) - 1).writeStream.outputMode("update")
+    query = (running_counts(rows, every - 1).writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/contract").foreachBatch(run).trigger(availableNow=True).start())
     query.awaitTermination()
     names = reduce(DataFrame.unionByName, [spark.range(1).select(
-        F.lit(i).cast("long").alias("position"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"))
+        F.lit(i).alias("position"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"))
         for i, (check, column) in enumerate(rules)])
-    return names.join(ledger.read("report", REPORT_SCHEMA, latest_only=True), "position", "left").select(
+    # All rows but those whose key came once break the key.
+    position, counted = F.col("position"), F.col("counted")
+    found = ledger.read("counts", COUNTS_SCHEMA, latest_only=True).groupBy(F.when(position == every, 0).otherwise(position).alias("position")).agg(
+        F.sum(F.when(position == 0, -counted).otherwise(counted)).alias("violations"))
+    return names.join(found, "position", "left").select(
         "check_name", "column_name", F.coalesce("violations", F.lit(0)).alias("violations"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starloom.operators.contract import validate
 from starloom.plans import warehouse
-from starloom.streaming.contract_stream import contract_report
+from starloom.streaming.contract_stream import contract_report, running_counts
 
 
 def test_report_goes_on_after_a_stop(spark, odd, tmp_path):
@@ -23,3 +23,20 @@ def test_report_goes_on_after_a_stop(spark, odd, tmp_path):
     # Every row comes again, so keys seen by the first run become violations.
     facts.coalesce(1).write.mode("append").parquet(landing)
     assert check() == whole(first.unionByName(facts)) and len(check()) == 16
+
+
+def test_keys_that_come_again_in_later_batches(spark, odd, tmp_path):
+    tables = warehouse.load_exported(spark, odd)
+    facts, landing, seen = tables.pop("transactions"), str(tmp_path / "landing"), []
+    row = facts.limit(1).drop("trans_num").toPandas().iloc[0].to_dict()
+    for keys in (["a", "b", None], ["a", "a", "c"], ["d", "d", None], ["a", "b", "c", "e"]):
+        seen += keys
+        spark.createDataFrame([tuple({**row, "trans_num": k}[c] for c in facts.columns) for k in keys], facts.schema).coalesce(1).write.mode("append").parquet(landing)
+        report = contract_report(spark, landing, facts.schema, str(tmp_path / "out"), warehouse.TRANSACTIONS_SPEC, tables, warehouse.SPECS)
+        assert report.where("check_name = 'primary_key'").first().violations == sum(k is None or seen.count(k) > 1 for k in seen)
+
+
+def test_keys_are_counted_without_a_python_call_for_each(spark):
+    counts = running_counts(spark.createDataFrame([("a", 1), ("a", 0), (None, 1)], "key string, r0 long"), 1)
+    assert "Python" not in counts._jdf.queryExecution().toString().replace("PythonSQLUtils", "")
+    assert sorted(map(tuple, counts.collect())) == [(0, 1, 0), (0, 2, 0), (1, 2, 0), (2, 3, 0)]
