@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.plans.feed import FEED_COLUMNS, kept_rows, load_feed
-from starloom.session import materialize
+from starloom.session import materialize, shuffles_dropped
 from starloom.sources.tables import read_table
 
 #: Pairs of rows that are looked at, for each set of columns that is no key, to learn what else is none.
 PAIRS = 200
-#: Sets of columns checked in one pass over the rows.
-AT_ONCE = 150
+#: Sets of columns checked in one pass over the rows: at most, and over any number of rows.
+AT_ONCE, AT_LEAST = 150, 8
 STORED_TABLES = ("card_feed", "wh_customer", "wh_merchant", "wh_date", "wh_transactions")
 #: Of a column's rows, the share without a match up to which it is reported as a reference.
 ORPHAN_SHARE = 0.1
@@ -88,23 +88,29 @@ def dependencies(df: DataFrame, columns: list[str]) -> DataFrame:
 
     ``violating_rows`` is the fewest rows to remove until equal values of the
     determinant always go with equal values of the dependent: all but the most
-    frequent one for each. Pairs of values are counted before they are shuffled.
-    Unique columns determine all others, and need no counting.
+    frequent one for each. So a value of the determinant keeps one row, and more
+    only if a pair of values occurs more than once: only such pairs are stored.
+    Some columns or pairs of columns are counted at a time, as each shuffles a
+    row for every row. Unique columns determine all others, and need no counting.
     """
     names = range(len(columns))
-    rows = materialize(df.select(*hashed_columns(df, columns)), "hashed_rows")
-    value = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"h{i}").alias("h")) for i in names])).alias("v")
-    values = {r.i: r.n for r in rows.select(value).distinct().groupBy("v.i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = rows.count()
-    shared = [i for i in names if values.get(i, 0) < total]
-    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"h{i}").alias("x"), F.col(f"h{j}").alias("y"))
-             for i in shared for j in shared if i < j]
-    kept: dict[tuple[int, int], int] = {}
-    if pairs:
-        counts = materialize(rows.select(F.explode(F.array(*pairs)).alias("p")).groupBy("p.i", "p.j", "p.x", "p.y").count(), "value_pairs")
-        for first, second, by in (("i", "j", "x"), ("j", "i", "y")):
-            most = counts.groupBy("i", "j", by).agg(F.max("count").alias("most")).groupBy("i", "j").agg(F.sum("most").alias("most"))
-            kept |= {(r[first], r[second]): r["most"] for r in most.collect()}  # a row for two columns
+    with shuffles_dropped(df.sparkSession):
+        rows = materialize(df.select(*hashed_columns(df, columns)), "hashed_rows")
+        total, values = rows.count(), {}
+        for some in (names[at:at + AT_LEAST] for at in names[::AT_LEAST]):
+            value = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"h{i}").alias("h")) for i in some])).alias("v")
+            values |= {r.i: r.n for r in rows.select(value).distinct().groupBy("v.i").agg(F.count(F.lit(1)).alias("n")).collect()}
+        shared = [i for i in names if values.get(i, 0) < total]
+        pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"h{i}").alias("x"), F.col(f"h{j}").alias("y"))
+                 for i in shared for j in shared if i < j]
+        repeated = [materialize(rows.select(F.explode(F.array(*pairs[at:at + AT_LEAST])).alias("p")).groupBy("p.i", "p.j", "p.x", "p.y").count()
+                                .where("count > 1"), "value_pairs") for at in range(0, len(pairs), AT_LEAST)]
+        kept = {(i, j): values[i] for i in shared for j in shared}
+        for counts in repeated:
+            for first, second, by in (("i", "j", "x"), ("j", "i", "y")):
+                most = counts.groupBy("i", "j", by).agg((F.max("count") - 1).alias("more")).groupBy("i", "j").agg(F.sum("more").alias("more"))
+                for r in most.collect():  # a row for two columns
+                    kept[r[first], r[second]] += r["more"]
     rows_of = lambda i, j: total if i not in shared else values.get(i, 0) if j not in shared else kept[i, j]
     found = [(columns[i], columns[j], total - rows_of(i, j), (total - rows_of(i, j)) / total if total else None, values.get(i, 0))
              for i in names for j in names if i != j]

@@ -71,3 +71,12 @@ def test_references_equal_brute_force(spark, folder, request):
 def test_a_transaction_is_identified_by_its_number(spark, sf001):
     keys = [set(r.key_columns.split(", ")) for r in discovery.key_discovery(spark, sf001).collect()]
     assert {"trans_num"} in keys and not any(a < b for a in keys for b in keys)
+
+
+def test_only_repeated_pairs_of_values_are_stored(spark, monkeypatch):
+    df, _ = small_tables(spark)
+    stored, keep = [], discovery.materialize
+    monkeypatch.setattr(discovery, "materialize", lambda rows, name: stored.append((name, keep(rows, name))) or stored[-1][1])
+    discovery.dependencies(df, df.columns)
+    pairs = [rows for name, rows in stored if name == "value_pairs"]
+    assert pairs and all(rows.where("count < 2").isEmpty() for rows in pairs)
