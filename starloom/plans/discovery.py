@@ -19,6 +19,8 @@ from starloom.sources.tables import read_table
 PAIRS = 200
 #: Sets of columns checked in one pass over the rows: at most, and over any number of rows.
 AT_ONCE, AT_LEAST = 150, 8
+#: About so many rows are searched for sets that are no keys before all rows are.
+FIRST_ROWS = 200_000
 STORED_TABLES = ("card_feed", "wh_customer", "wh_merchant", "wh_date", "wh_transactions")
 #: Of a column's rows, the share without a match up to which it is reported as a reference.
 ORPHAN_SHARE = 0.1
@@ -64,17 +66,31 @@ def minimal_keys(df: DataFrame, columns: list[str]) -> list[list[str]]:
     Sets grow only as far as they must. Each is checked over all rows. Where one
     is no key, pairs of rows that it does not tell apart show in which columns they
     agree: no set within those is a key either, so the next sets all reach beyond.
+
+    A part of the rows is searched first. What is no key there is none at all, so
+    few sets but the keys themselves are left to check over all rows. The more
+    rows, the fewer sets are checked at once: a pass shuffles a row for each.
     """
     n = len(columns)
-    rows = materialize(df.select(*hashed_columns(df, columns)).withColumn("id", F.monotonically_increasing_id()), "hashed_rows")
-    keys, checked = {1 << i for i in range(n)}, set()
-    while todo := sorted(keys - checked, key=lambda k: (k.bit_count(), k))[:AT_ONCE]:
-        found = agreements(rows, todo, n)
+    with shuffles_dropped(df.sparkSession):
+        rows = materialize(df.select(*hashed_columns(df, columns)).withColumn("id", F.monotonically_increasing_id()), "hashed_rows")
+        keys, parts = {1 << i for i in range(n)}, rows.count() // FIRST_ROWS
+        if parts > 1:
+            keys = search_keys(materialize(rows.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == 0), "first_rows"), keys, n, AT_ONCE)
+        keys = search_keys(rows, keys, n, max(AT_LEAST, AT_ONCE // max(1, parts)))
+    return [[c for i, c in enumerate(columns) if k >> i & 1] for k in sorted(keys)]
+
+
+def search_keys(rows: DataFrame, keys: set[int], columns: int, at_once: int) -> set[int]:
+    """Of the sets of columns that hold one of ``keys``, the smallest in which no two of ``rows`` agree."""
+    checked = set()
+    while todo := sorted(keys - checked, key=lambda k: (k.bit_count(), k))[:at_once]:
+        found = agreements(rows, todo, columns)
         widest = [a for a in found if not any(a != o and a & o == a for o in found)]
         for agree in widest:
-            keys = with_agreement(keys, agree, n)
+            keys = with_agreement(keys, agree, columns)
         checked |= {k for k in todo if k in keys}
-    return [[c for i, c in enumerate(columns) if k >> i & 1] for k in sorted(keys)]
+    return keys
 
 
 def key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,12 @@ def test_only_repeated_pairs_of_values_are_stored(spark, monkeypatch):
     discovery.dependencies(df, df.columns)
     pairs = [rows for name, rows in stored if name == "value_pairs"]
     assert pairs and all(rows.where("count < 2").isEmpty() for rows in pairs)
+
+
+def test_keys_are_the_same_after_a_search_of_some_rows(spark, monkeypatch):
+    df, _ = small_tables(spark)
+    whole, searched, search = discovery.minimal_keys(df, df.columns), [], discovery.search_keys
+    monkeypatch.setattr(discovery, "FIRST_ROWS", 20)
+    monkeypatch.setattr(discovery, "search_keys", lambda rows, *more: searched.append(rows.count()) or search(rows, *more))
+    assert discovery.minimal_keys(df, df.columns) == whole
+    assert searched[0] < searched[1] == 60
