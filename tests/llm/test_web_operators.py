@@ -80,3 +80,14 @@ def test_nearest_vectors_are_found_where_a_short_walk_misses_them(spark, monkeyp
     exact = x.astype(float) @ x.astype(float).T
     np.fill_diagonal(exact, -np.inf)
     assert np.mean([(q, i) in found for q in range(0, 3000, 20) for i in np.argsort(-exact[q])[:20]]) >= 0.9
+
+
+def test_the_graph_grows_slower_than_the_table(spark, monkeypatch):
+    """Near vectors share a node, so four times the vectors make about twice the nodes; no vector is left out."""
+    sizes, build = [], neighbour_graph.build_graph
+    monkeypatch.setattr(neighbour_graph, "build_graph", lambda nodes, *more: sizes.append(nodes.count()) or build(nodes, *more))
+    x = np.random.default_rng(6).normal(size=(2000, 8)).astype(np.float32)
+    for n in (500, 2000):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:n])], "vec_id long, embedding array<float>")
+        assert neighbour_graph.nearest(rows, F.col("vec_id") % 20 == 0, n).count() == n // 20 * (n - 1)
+    assert sizes[0] < sizes[-1] <= 3 * sizes[0] < 500
