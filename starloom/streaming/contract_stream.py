@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.contract import TableSpec, flagged_rows
+from starloom.session import state_stores
 from starloom.streaming.ledger import BatchLedger
 
 # Counts so far. Position 0 counts the keys that came once, 1 and on the violations of the other rules, and the last all rows.
@@ -49,8 +50,6 @@ def contract_report(spark: SparkSession, landing: str, schema: T.StructType, out
     Calling it again with the same ``out_dir`` goes on where it stopped; a batch that
     runs again is not counted twice.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     rows, rules = flagged_rows(facts, spec, tables, specs)
     rules = [("primary_key", spec.primary_key.name), *rules]
@@ -68,8 +67,9 @@ def contract_report(spark: SparkSession, landing: str, schema: T.StructType, out
             "position", F.when(F.col("position") == 0, F.col("sum")).otherwise(F.col("max")).alias("counted"))
         ledger.append(batch_id, {"counts": counts}, ("counts",))
 
-    query = (running_counts(rows, every - 1).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/contract").foreachBatch(run).trigger(availableNow=True).start())
+    with state_stores(spark):
+        query = (running_counts(rows, every - 1).writeStream.outputMode("update")
+                 .option("checkpointLocation", f"{out_dir}/_checkpoints/contract").foreachBatch(run).trigger(availableNow=True).start())
     query.awaitTermination()
     names = reduce(DataFrame.unionByName, [spark.range(1).select(
         F.lit(i).alias("position"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"))
